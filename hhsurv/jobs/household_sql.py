@@ -11,6 +11,17 @@ _LENIENT_INT = (
     "THEN TRY_CAST(" + _TRIM + " AS DOUBLE) END) AS INTEGER)"
 )
 
+# Tie order of children equal on age and roster line: remaining columns, missing first.
+_TIES = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in ["upm", "nvivi", "nhoga", "dpto", "area", "fex", "age", "sex", "language",
+              "years_school", "hh_relation", "line_mother", "line_father", "level_grade_father",
+              "level_grade_mother", "birth_day", "birth_month", "birth_year", "literacy",
+              "enrolled_school", "reason_not_enrolled", "dpto_born", "area_born", "survey_line",
+              "hhid", "person_id", "mother_id", "father_id", "female", "guarani", "spanish",
+              "bilingual", "illiterate", "adv_housing"]
+)
+
 HOUSING_CTE = """
 housing AS (
   SELECT DISTINCT CAST(upm AS VARCHAR) || '_' || CAST(nvivi AS VARCHAR) || '_' || CAST(nhoga AS VARCHAR) AS hhid,
@@ -51,7 +62,8 @@ children AS (
   SELECT person_id AS child_id, *,
     CAST(years_school = 0 AND enrolled_school = 0 AS INTEGER) AS never_started_school,
     CAST(years_school < 9 AND (age - years_school) > 7 AND enrolled_school = 1 AS INTEGER) AS delayed_school,
-    CAST(years_school < 12 AND enrolled_school = 0 AS INTEGER) AS dropout
+    CAST(years_school < 12 AND enrolled_school = 0 AS INTEGER) AS dropout,
+    CAST(ROW_NUMBER() OVER (PARTITION BY hhid ORDER BY age DESC, survey_line, """ + _TIES + """) AS INTEGER) AS birth_order
   FROM features
   WHERE dpto_born BETWEEN 0 AND 17 AND age BETWEEN 7 AND 18 AND language IN ('1', '2', '3')
 )"""
@@ -168,16 +180,12 @@ SELECT child_id, years_school, enrolled_school, age, never_started_school, delay
 FROM children"""
 
 BIRTH_ORDER_SQL = ALL_CTES + """
-SELECT child_id, hhid, age, survey_line,
-  CAST(ROW_NUMBER() OVER (PARTITION BY hhid ORDER BY age DESC, survey_line) AS INTEGER) AS birth_order
-FROM children"""
+SELECT child_id, hhid, age, survey_line, birth_order FROM children"""
 
 BIRTH_ORDER_TOP_CODED_SQL = ALL_CTES + """
 SELECT child_id, birth_order,
   CASE WHEN birth_order >= 6 THEN '6+' ELSE CAST(birth_order AS VARCHAR) END AS birth_order_group
-FROM (SELECT child_id,
-  CAST(ROW_NUMBER() OVER (PARTITION BY hhid ORDER BY age DESC, survey_line) AS INTEGER) AS birth_order
-  FROM children)"""
+FROM children"""
 
 TWIN_FLAG_SQL = ALL_CTES + """
 SELECT child_id, hhid, birth_day, birth_month, birth_year,

@@ -59,6 +59,7 @@ def positions_within_groups(
     group_cols: Sequence[str],
     order_by: Sequence[Column],
     name: str,
+    tiebreak: Sequence[str] | None = None,
     seed: int = 7,
 ) -> DataFrame:
     """Number the rows of each group 1..n in the given order.
@@ -69,13 +70,17 @@ def positions_within_groups(
     partitions. Each partition numbers its rows locally; a small table of
     (partition, group) counts gives every group its offset in each partition.
     Rows equal on all ordering values take consecutive positions in either
-    order. The tagged rows are checkpointed so that both uses see the same
+    order unless `tiebreak` columns separate them. The tagged rows are checkpointed so that both uses see the same
     partitioning, even if executors are lost. Group keys must not be null.
     """
     checkpoint_root(df.sparkSession)
-    tb, pid, local = "__tiebreak", "__pid", "__local"
-    keyed = df.withColumn(tb, F.rand(seed))
-    ordered = keyed.orderBy(*[F.col(c) for c in group_cols], *order_by, F.col(tb))
+    copy, pid, local = "__copy", "__pid", "__local"
+    # Ties on the ordering values are broken by the `tiebreak` columns
+    # (ascending, missing first), so distinct rows get reproducible positions;
+    # the random key only separates exact copies, so many copies still split.
+    ties = [F.col(c).asc_nulls_first() for c in (tiebreak or [])]
+    keyed = df.withColumn(copy, F.rand(seed))
+    ordered = keyed.orderBy(*[F.col(c) for c in group_cols], *order_by, *ties, F.col(copy))
     out_struct = T.StructType(
         list(ordered.schema.fields)
         + [T.StructField(pid, T.IntegerType(), False), T.StructField(local, T.LongType(), False)]

@@ -173,12 +173,17 @@ def with_schooling_outcomes(children: DataFrame) -> DataFrame:
 
 
 def with_birth_order(children: DataFrame) -> DataFrame:
-    """Position 1..n among the household's study children, oldest first, then by roster line."""
+    """Position 1..n among the household's study children, oldest first, then by roster line.
+
+    Conflicting records of one person with the same age are ordered by their
+    remaining columns, so the numbering is reproducible.
+    """
     return positions_within_groups(
         children,
         HOUSEHOLD_KEY,
         [F.col("age").desc_nulls_last(), F.col("survey_line").asc_nulls_last()],
         "birth_order",
+        tiebreak=[c for c in PERSON_FEATURE_COLUMNS + ["adv_housing"] if c in children.columns],
     )
 
 
