@@ -7,3 +7,11 @@ Every step is a DataFrame transformation that runs on the executors.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "jobs"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in executor Python workers (Arrow batch functions) are
+# shipped with the task by value, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
