@@ -120,3 +120,27 @@ def repeated_keys(df: DataFrame, key_cols: Sequence[str], compare_cols: Sequence
 def group_sizes(df: DataFrame, key_cols: Sequence[str], name: str = "n") -> DataFrame:
     """Row count per key (missing keys form their own group)."""
     return df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(name))
+
+
+def with_row_index(df: DataFrame, name: str) -> DataFrame:
+    """Number all rows 1..n in a fixed order, without sorting.
+
+    The rows are checkpointed, so partitions and their order are fixed; each
+    row's index is its position within its partition plus the sizes of the
+    earlier partitions (one count per partition reaches the driver).
+    """
+    checkpoint_root(df.sparkSession)
+    stable = df.checkpoint(eager=True)
+    pid, local = "__pid", "__local"
+    out_struct = T.StructType(
+        list(stable.schema.fields)
+        + [T.StructField(pid, T.IntegerType(), False), T.StructField(local, T.LongType(), False)]
+    )
+    tagged = stable.mapInArrow(_tag_partition(to_arrow_schema(out_struct)), out_struct)
+    sizes = sorted((r[pid], r["n"]) for r in tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for part, n in sizes:
+        offsets += [F.lit(part), F.lit(running)]
+        running += n
+    start = F.element_at(F.create_map(*offsets), F.col(pid)) if offsets else F.lit(0)
+    return tagged.withColumn(name, start + F.col(local) + 1).drop(pid, local)
