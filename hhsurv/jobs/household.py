@@ -190,3 +190,39 @@ def dropout_rates_by_caretaker(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropout_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of study children who left school, per department of birth (unweighted)."""
     return _dropout_shares(Study.from_dir(spark, data_dir).children, "dpto_born")
+
+
+# Column order of the analysis table before pruning.
+ANALYSIS_COLUMNS = (
+    ["child_id", "never_started_school", "years_school", "enrolled_school", "delayed_school", "age",
+     "dropout", "upm", "nvivi", "nhoga", "dpto", "area", "sex", "language", "hh_relation",
+     "line_mother", "line_father", "level_grade_father", "level_grade_mother", "birth_day",
+     "birth_month", "birth_year", "literacy", "reason_not_enrolled", "dpto_born", "area_born",
+     "survey_line", "fex", "hhid", "mother_id", "father_id", "female", "guarani", "spanish",
+     "bilingual", "illiterate", "adv_housing", "child_present", "birth_order", "twins",
+     "mother_present"]
+    + [f"mother_{a}" for a in hh.PARENT_ATTRIBUTES]
+    + ["father_present"]
+    + [f"father_{a}" for a in hh.PARENT_ATTRIBUTES]
+    + ["caretaker"]
+    + [f"femcare_{a}" for a in hh.PARENT_ATTRIBUTES] + ["femcare_present"]
+    + [f"mencare_{a}" for a in hh.PARENT_ATTRIBUTES] + ["mencare_present"]
+    + ["no_females", "no_males"]
+)
+# Columns kept even when they hold missing values; they move to the end.
+ANALYSIS_KEEP = ["hh_relation", "line_mother", "line_father", "level_grade_father",
+                 "level_grade_mother", "survey_line", "mother_id", "father_id"]
+
+
+def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole preparation as one table: columns with any missing value pruned, language labelled.
+
+    One aggregate finds the columns with missing values (a single row reaches
+    the driver); the keep-list columns stay and move to the end.
+    """
+    from ..functions.columns import labelled
+    from ..operators.profile import drop_null_columns
+
+    rows = Study.from_dir(spark, data_dir).analysis.select(*ANALYSIS_COLUMNS)
+    rows = rows.withColumn("language", labelled("language", hh.LANGUAGE_LABELS))
+    return drop_null_columns(rows, ANALYSIS_KEEP)

@@ -132,3 +132,18 @@ def test_event_codes_other_than_0_and_1_fail(spark):
     df = spark.createDataFrame([(1, 0), (2, 2)], "years_school int, dropout int")
     with pytest.raises(Exception, match="event must be 0, 1 or null"):
         survival_pairs(df, "years_school", "dropout").collect()
+
+
+def test_analysis_table_prunes_columns_with_missing_values(study):
+    from hhsurv.functions.columns import labelled
+    from hhsurv.jobs.household import ANALYSIS_COLUMNS, ANALYSIS_KEEP
+    from hhsurv.operators.profile import drop_null_columns
+    from hhsurv.plans.household import LANGUAGE_LABELS
+
+    rows = study.analysis.select(*ANALYSIS_COLUMNS).withColumn("language", labelled("language", LANGUAGE_LABELS))
+    table = drop_null_columns(rows, ANALYSIS_KEEP)
+    cols = table.columns
+    assert "birth_day" not in cols and "reason_not_enrolled" not in cols
+    assert cols[-3:] == ["line_mother", "level_grade_father", "level_grade_mother"]
+    assert "femcare_age" not in cols and "mencare_age" not in cols
+    assert {r.language for r in table.collect()} <= {"Guarani", "Bilingual", "Spanish"}
