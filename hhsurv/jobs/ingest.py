@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import output_root
+from ..session import output_root, spread
 from ..sources.delimited import (
     DWELLING,
     ROSTER,
@@ -26,7 +26,7 @@ def ingest_dir(spark: SparkSession, data_dir: str) -> str:
 
 
 def _ingest(spark: SparkSession, data_dir: str, layout: FileLayout) -> DataFrame:
-    classified = parse_files(read_survey_lines(spark, data_dir), layout)
+    classified = parse_files(spread(read_survey_lines(spark, data_dir)), layout)
     table_dir, _ = write_parsed(classified, layout, ingest_dir(spark, data_dir))
     return spark.read.parquet(table_dir)
 
@@ -43,7 +43,7 @@ def dwelling_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line the person and dwelling parses reject, with the reason."""
-    lines = read_survey_lines(spark, data_dir)
+    lines = spread(read_survey_lines(spark, data_dir))
     return rejected_lines(parse_files(lines, ROSTER)).unionByName(
         rejected_lines(parse_files(lines, DWELLING))
     )
@@ -51,4 +51,4 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: lines read, accepted, rejected, skipped; header coverage; line-end style."""
-    return file_report(read_survey_lines(spark, data_dir))
+    return file_report(spread(read_survey_lines(spark, data_dir)))

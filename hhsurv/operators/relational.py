@@ -125,12 +125,14 @@ def group_sizes(df: DataFrame, key_cols: Sequence[str], name: str = "n") -> Data
 def with_row_index(df: DataFrame, name: str) -> DataFrame:
     """Number all rows 1..n in a fixed order, without sorting.
 
-    The rows are checkpointed, so partitions and their order are fixed; each
+    The rows are spread evenly and checkpointed, so partitions and their order are fixed; each
     row's index is its position within its partition plus the sizes of the
     earlier partitions (one count per partition reaches the driver).
     """
-    checkpoint_root(df.sparkSession)
-    stable = df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    # Balanced partitions: later per-partition stages (model sums) run one task each.
+    stable = df.repartition(max(1, spark.sparkContext.defaultParallelism)).checkpoint(eager=True)
     pid, local = "__pid", "__local"
     out_struct = T.StructType(
         list(stable.schema.fields)

@@ -112,14 +112,15 @@ def housing_quality(dwellings: DataFrame, rules: StudyRules = RULES) -> DataFram
     ).distinct()
 
 
-def recode_persons(persons: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+def recode_persons(persons: DataFrame, rules: StudyRules = RULES, distinct: bool = True) -> DataFrame:
     """Distinct roster rows with analysis names, ids and 0/1 flags.
 
-    Exact repeated rows count once. Flags are null when their input is null;
+    Exact repeated rows count once (with `distinct=False` they are kept, for
+    uses that deduplicate later anyway). Flags are null when their input is null;
     `enrolled_school` is never null (a missing or unreadable code is 'not
     enrolled'). Schooling years are read leniently and the unknown code nulled.
     """
-    p = persons.distinct()
+    p = persons.distinct() if distinct else persons
     renamed = p.select(
         *[F.col(c).alias(PERSON_RENAMES.get(c, c)) for c in p.columns]
     )

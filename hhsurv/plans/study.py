@@ -34,6 +34,11 @@ class Study:
     def recoded(self) -> DataFrame:
         return hh.recode_persons(self.persons, self.rules)
 
+    @cached_property
+    def recoded_rows(self) -> DataFrame:
+        """Recoded roster rows with exact repeats kept (for stages that deduplicate their output)."""
+        return hh.recode_persons(self.persons, self.rules, distinct=False)
+
     @cached_property
     def features(self) -> DataFrame:
         return hh.person_features(self.recoded, self.housing)
@@ -50,11 +55,11 @@ class Study:
 
     @cached_property
     def mothers(self) -> DataFrame:
-        return hh.parent_table(self.recoded, "mother")
+        return hh.parent_table(self.recoded_rows, "mother")
 
     @cached_property
     def fathers(self) -> DataFrame:
-        return hh.parent_table(self.recoded, "father")
+        return hh.parent_table(self.recoded_rows, "father")
 
     def caretaker_rows(self, children: DataFrame | None = None) -> DataFrame:
         """Children (default: without birth order) with both parents attached and classed."""

@@ -61,3 +61,17 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return checkpoint_root(spark).rstrip("/") + "/hhsurv-output"
+
+
+def spread(df, minimum: int | None = None):
+    """Round-robin repartition a DataFrame that has fewer partitions than the cluster has cores.
+
+    Small inputs (a file with one row group, a tiny shuffle) otherwise run a
+    CPU-heavy stage in a single task. Inputs already split into enough
+    partitions pass through unchanged. An explicit partition count is not
+    coalesced by adaptive execution.
+    """
+    want = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -213,8 +214,12 @@ def write_parsed(classified: DataFrame, layout: FileLayout, out_dir: str) -> tup
     """
     table_dir = f"{out_dir.rstrip('/')}/{layout.kind}"
     quarantine_dir = f"{out_dir.rstrip('/')}/{layout.kind}_quarantine"
-    accepted_rows(classified, layout).write.mode("overwrite").parquet(table_dir)
-    rejected_lines(classified).write.mode("overwrite").parquet(quarantine_dir)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted_rows(classified, layout).write.mode("overwrite").parquet(table_dir)
+        rejected_lines(classified).write.mode("overwrite").parquet(quarantine_dir)
+    finally:
+        classified.unpersist()
     return table_dir, quarantine_dir
 
 
