@@ -89,6 +89,13 @@ def km_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     return km_curve(_fit_strata(subjects, False), ["fit", "stratum"])
 
 
+def km_at_times_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language, caretaker and birth-order curves each read at 1..13 years of schooling."""
+    subjects = _subjects(Study.from_dir(spark, data_dir), with_order=True)
+    curves = km_curve(_fit_strata(subjects, False), ["fit", "stratum"])
+    return km_at_times(curves, REPORT_TIMES, ["fit", "stratum"])
+
+
 def km_plot_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step-plot table behind the overall and the three stratified curves."""
     subjects = _subjects(Study.from_dir(spark, data_dir), with_order=True)

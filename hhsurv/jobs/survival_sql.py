@@ -59,6 +59,34 @@ SELECT CAST(g.t AS INTEGER) AS time,
        ELSE (SELECT c.upper FROM curve c WHERE c.time <= g.t ORDER BY c.time DESC LIMIT 1) END AS upper
 FROM grid g WHERE g.t <= (SELECT MAX(time) FROM curve)"""
 
+KM_AT_TIMES_STRATIFIED_SQL = ALL_CTES + SUBJECTS_CTE + """,
+curve AS (
+  SELECT 'language' AS fit, * FROM (""" + curve_sql("language_label") + """)
+  UNION ALL SELECT 'caretaker', * FROM (""" + curve_sql("caretaker") + """)
+  UNION ALL SELECT 'birth_order', * FROM (""" + curve_sql("CAST(birth_order AS VARCHAR)") + """)
+),
+grid AS (SELECT t, LAG(t) OVER (ORDER BY t) AS prev FROM range(1, 14) r(t)),
+strata AS (SELECT fit, stratum, MAX(time) AS last_time FROM curve GROUP BY 1, 2)
+SELECT s.fit, s.stratum, CAST(g.t AS INTEGER) AS time,
+  (SELECT c.n_risk FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum AND c.time >= g.t
+   ORDER BY c.time LIMIT 1) AS n_risk,
+  CAST(COALESCE((SELECT SUM(c.n_event) FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum
+   AND c.time <= g.t AND (g.prev IS NULL OR c.time > g.prev)), 0) AS BIGINT) AS n_event,
+  CAST(COALESCE((SELECT SUM(c.n_censor) FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum
+   AND c.time <= g.t AND (g.prev IS NULL OR c.time > g.prev)), 0) AS BIGINT) AS n_censor,
+  COALESCE((SELECT c.survival FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum AND c.time <= g.t
+   ORDER BY c.time DESC LIMIT 1), 1.0) AS survival,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum AND c.time <= g.t)
+       THEN 0.0 ELSE (SELECT c.std_err FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum
+       AND c.time <= g.t ORDER BY c.time DESC LIMIT 1) END AS std_err,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum AND c.time <= g.t)
+       THEN 1.0 ELSE (SELECT c.lower FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum
+       AND c.time <= g.t ORDER BY c.time DESC LIMIT 1) END AS lower,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum AND c.time <= g.t)
+       THEN 1.0 ELSE (SELECT c.upper FROM curve c WHERE c.fit = s.fit AND c.stratum = s.stratum
+       AND c.time <= g.t ORDER BY c.time DESC LIMIT 1) END AS upper
+FROM strata s JOIN grid g ON g.t <= s.last_time"""
+
 KM_BY_LANGUAGE_SQL = ALL_CTES + SUBJECTS_CTE + "\nSELECT * FROM (" + curve_sql("language_label") + ")"
 KM_BY_CARETAKER_SQL = ALL_CTES + SUBJECTS_CTE + "\nSELECT * FROM (" + curve_sql("caretaker") + ")"
 KM_BY_BIRTH_ORDER_SQL = ALL_CTES + SUBJECTS_CTE + "\nSELECT * FROM (" + curve_sql("CAST(birth_order AS VARCHAR)") + ")"

@@ -40,16 +40,23 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when none is configured.
+    """Return the shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    On a cluster `spark.checkpoint.dir` names a shared file system; the local
-    fallback exists for single-machine sessions such as tests.
+    On a cluster that setting must name a shared file system, since executors
+    read back what other executors wrote; a session without it is refused. A
+    single-machine session (a `local` master, such as in tests) without the
+    setting gets a folder of its own under the system temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError(
+            "spark.checkpoint.dir is not set; point it at a folder on a file system "
+            "that every executor can read"
+        )
     folder = configured or tempfile.mkdtemp(prefix="hhsurv-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
