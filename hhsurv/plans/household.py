@@ -204,6 +204,10 @@ def parent_table(recoded: DataFrame, role: str) -> DataFrame:
     A pointer is referenced when some roster row holds it (non-null, not 0). A
     pointer to a line that does not exist still gives one row with missing
     attributes; a parent whose records conflict gives several rows.
+
+    Both sides are made distinct before the join, each with a map-side
+    partial aggregate, so many copies of one roster line collapse before they
+    are shuffled; the join then yields each (pointer, attributes) row once.
     """
     line = f"line_{role}"
     refs = (
@@ -213,7 +217,7 @@ def parent_table(recoded: DataFrame, role: str) -> DataFrame:
     )
     people = recoded.select(
         *HOUSEHOLD_KEY, F.col("survey_line").alias("__line"), *PARENT_ATTRIBUTES
-    )
+    ).distinct()
     matched = refs.join(people, HOUSEHOLD_KEY + ["__line"], "left")
     return matched.select(
         *HOUSEHOLD_KEY,
@@ -221,7 +225,7 @@ def parent_table(recoded: DataFrame, role: str) -> DataFrame:
         key_string(*HOUSEHOLD_KEY, "__line").alias(f"{role}_id"),
         F.lit(1).alias(f"{role}_present"),
         *[F.col(a).alias(f"{role}_{a}") for a in PARENT_ATTRIBUTES],
-    ).distinct()
+    )
 
 
 def with_caretaker(children: DataFrame, mothers: DataFrame, fathers: DataFrame) -> DataFrame:
