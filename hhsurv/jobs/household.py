@@ -87,9 +87,7 @@ def caretaker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _proxy_output(table: DataFrame, prefix: str) -> DataFrame:
-    cols = ["age", "illiterate", "language", "dpto_born", "area_born", "years_school",
-            "guarani", "spanish", "bilingual", "present"]
-    return table.select("hhid", *[f"{prefix}_{c}" for c in cols])
+    return table.select("hhid", *[f"{prefix}_{c}" for c in hh.PROXY_COLUMNS])
 
 
 def female_proxy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ Stages, in order:
 4. `with_schooling_outcomes`, `with_birth_order`, `with_twin_flag`.
 5. `parent_table`: one record per referenced mother or father.
 6. `with_caretaker`: attach both parents and class the living arrangement.
-7. `household_proxy`: oldest-woman / oldest-man stand-ins per household.
+7. `household_proxies`: oldest-woman / oldest-man stand-ins per household.
 8. `with_parent_imputation`: fill parent attributes from the stand-ins.
 
 Joins use the numeric household key (upm, nvivi, nhoga) rather than the
@@ -246,46 +246,67 @@ def with_caretaker(children: DataFrame, mothers: DataFrame, fathers: DataFrame)
     return out.withColumn("caretaker", caretaker)
 
 
-def household_proxy(recoded: DataFrame, female: int, prefix: str, rules: StudyRules = RULES) -> DataFrame:
-    """Per household, a stand-in parent built from its members of one sex aged proxy_min_age or more.
+# Stand-in summaries: (female code, column prefix).
+PROXY_SEXES = ((1, "femcare"), (0, "mencare"))
+PROXY_COLUMNS = ["age", "illiterate", "language", "dpto_born", "area_born", "years_school",
+                 "guarani", "spanish", "bilingual", "present"]
+
+
+def household_proxies(recoded: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+    """Per household, stand-in parents built from its members of each sex aged proxy_min_age or more.
 
     Oldest age; strict max of illiteracy and birth area, strict min of birth
     department and language (missing if any member's value is missing); mean
-    of known schooling years. Values may come from different members.
+    of known schooling years. Values may come from different members. Both
+    sexes come from one grouped aggregate with conditional inputs, so the
+    roster is read and shuffled once; a household without members of one sex
+    has that sex's columns missing, `present` included.
     """
-    pool = recoded.filter((F.col("female") == female) & (F.col("age") >= rules.proxy_min_age))
-    agg = pool.groupBy(*HOUSEHOLD_KEY).agg(
-        F.max("age").alias(f"{prefix}_age"),
-        strict_max("illiterate").alias(f"{prefix}_illiterate"),
-        strict_min("language").alias(f"{prefix}_language"),
-        strict_min("dpto_born").alias(f"{prefix}_dpto_born"),
-        strict_max("area_born").alias(f"{prefix}_area_born"),
-        F.avg("years_school").alias(f"{prefix}_years_school"),
-    )
-    lang = F.col(f"{prefix}_language")
-    return agg.select(
-        *HOUSEHOLD_KEY,
-        household_id().alias("hhid"),
-        f"{prefix}_age", f"{prefix}_illiterate", f"{prefix}_language",
-        f"{prefix}_dpto_born", f"{prefix}_area_born", f"{prefix}_years_school",
-        flag(lang == F.lit("1")).alias(f"{prefix}_guarani"),
-        flag(lang == F.lit("3")).alias(f"{prefix}_spanish"),
-        flag(lang == F.lit("2")).alias(f"{prefix}_bilingual"),
-        F.lit(1).alias(f"{prefix}_present"),
+    adult = F.col("age") >= rules.proxy_min_age
+    pool = recoded.filter(adult & F.col("female").isin(*[code for code, _ in PROXY_SEXES]))
+    aggs = []
+    for code, prefix in PROXY_SEXES:
+        member = F.col("female") == code
+        aggs += [
+            F.max(F.when(member, F.col("age"))).alias(f"{prefix}_age"),
+            strict_max("illiterate", member).alias(f"{prefix}_illiterate"),
+            strict_min("language", member).alias(f"{prefix}_language"),
+            strict_min("dpto_born", member).alias(f"{prefix}_dpto_born"),
+            strict_max("area_born", member).alias(f"{prefix}_area_born"),
+            F.avg(F.when(member, F.col("years_school"))).alias(f"{prefix}_years_school"),
+            F.when(F.count_if(member) > 0, F.lit(1)).alias(f"{prefix}_present"),
+        ]
+    agg = pool.groupBy(*HOUSEHOLD_KEY).agg(*aggs)
+    cols = []
+    for _, prefix in PROXY_SEXES:
+        lang = F.col(f"{prefix}_language")
+        derived = {
+            "guarani": flag(lang == F.lit("1")),
+            "spanish": flag(lang == F.lit("3")),
+            "bilingual": flag(lang == F.lit("2")),
+        }
+        cols += [derived[c].alias(f"{prefix}_{c}") if c in derived else F.col(f"{prefix}_{c}")
+                 for c in PROXY_COLUMNS]
+    return agg.select(*HOUSEHOLD_KEY, household_id().alias("hhid"), *cols)
+
+
+def proxy_of(proxies: DataFrame, prefix: str) -> DataFrame:
+    """One sex's stand-ins: households that have such members, with that sex's columns."""
+    return proxies.filter(F.col(f"{prefix}_present") == 1).select(
+        *HOUSEHOLD_KEY, "hhid", *[f"{prefix}_{c}" for c in PROXY_COLUMNS]
     )
 
 
-def with_parent_imputation(rows: DataFrame, females: DataFrame, males: DataFrame) -> DataFrame:
+def with_parent_imputation(rows: DataFrame, proxies: DataFrame) -> DataFrame:
     """Fill each parent attribute from the same-sex stand-in, then the opposite-sex one.
 
-    Keeps the parents' own values as `own_mother_*` / `own_father_*` so the
-    source of each filled value can be audited. no_females / no_males are
-    set between the two passes: 1 when neither the parent nor the same-sex
-    stand-in has an age.
+    `proxies` is the table of `household_proxies`, joined once. Keeps the
+    parents' own values as `own_mother_*` / `own_father_*` so the source of
+    each filled value can be audited. no_females / no_males are set between
+    the two passes: 1 when neither the parent nor the same-sex stand-in has
+    an age.
     """
-    out = rows.join(females.drop("hhid"), HOUSEHOLD_KEY, "left").join(
-        males.drop("hhid"), HOUSEHOLD_KEY, "left"
-    )
+    out = rows.join(proxies.drop("hhid"), HOUSEHOLD_KEY, "left")
     out = out.fillna({"femcare_present": 0, "mencare_present": 0})
     own = {f"own_{r}_{a}": F.col(f"{r}_{a}") for r in ("mother", "father") for a in PARENT_ATTRIBUTES}
     out = out.withColumns(own)

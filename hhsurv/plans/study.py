@@ -66,19 +66,22 @@ class Study:
         base = self.children if children is None else children
         return hh.with_caretaker(base, self.mothers, self.fathers)
 
+    @cached_property
+    def proxies(self) -> DataFrame:
+        """Both stand-in parents per household, from one aggregate."""
+        return hh.household_proxies(self.recoded, self.rules)
+
     @cached_property
     def female_proxy(self) -> DataFrame:
-        return hh.household_proxy(self.recoded, 1, "femcare", self.rules)
+        return hh.proxy_of(self.proxies, "femcare")
 
     @cached_property
     def male_proxy(self) -> DataFrame:
-        return hh.household_proxy(self.recoded, 0, "mencare", self.rules)
+        return hh.proxy_of(self.proxies, "mencare")
 
     def imputed_rows(self, children: DataFrame | None = None) -> DataFrame:
         """Analysis rows: caretaker rows with parent attributes filled from the stand-ins."""
-        return hh.with_parent_imputation(
-            self.caretaker_rows(children), self.female_proxy, self.male_proxy
-        )
+        return hh.with_parent_imputation(self.caretaker_rows(children), self.proxies)
 
     @cached_property
     def analysis(self) -> DataFrame:
