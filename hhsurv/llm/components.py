@@ -26,14 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("to", "node"))
         least = both.groupBy("node").agg(F.min("to").alias("least")).withColumn("least", F.least("node", "least"))
         # larger neighbours go to the smallest one
-        large = edges.join(least.withColumnRenamed("node", "to"), "to").select("node", F.col("least").alias("to"))
+        large = edges.join(least.withColumnRenamed("node", "to"), "to").select("node", F.col("least").alias("to")).checkpoint()
+        # smaller neighbours, and the node itself, meet at the smallest of them
         lower = large.groupBy("node").agg(F.min("to").alias("least"))
-        # smaller neighbours meet at the smallest of them
-        small = large.join(lower, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        edges = small.union(lower).where("node != to").distinct().checkpoint()
+        moved = F.when(F.col("to") == F.col("least"), F.col("node")).otherwise(F.col("to"))
+        edges = large.join(lower, "node").select(moved.alias("node"), F.col("least").alias("to")).distinct().checkpoint()
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select("node", F.col("to").alias("component")).union(
-                edges.select("to", "to").distinct()
-            )
+            return edges.select("node", F.col("to").alias("component")).union(edges.select("to", "to").distinct())
         before = state

@@ -34,7 +34,8 @@ MISS = 1e-7
 POSTING_BLOCK, CLUSTER_BLOCK = 1024, 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
+_SHIFTS = np.arange(COORDINATES, dtype=np.uint64) * _STEP
+_FACTORS = mix(_SHIFTS + _STEP) | np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -74,9 +75,9 @@ def _sketches(size: int):
                 digests, signature = np.zeros((2, len(sets)), np.uint64), np.zeros((len(sets), COORDINATES), np.uint64)
                 if len(full):
                     for k in (0, 1):
-                        digests[k, full] = np.add.reduceat(mix(shingles + _STEP * np.uint64(k)), first)
-                    for k, factor in enumerate(_FACTORS):
-                        signature[full, k] = mix(np.minimum.reduceat(shingles * factor, first) + _STEP * np.uint64(k))
+                        digests[k, full] = np.add.reduceat(mix(shingles + _SHIFTS[k]), first)
+                    for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS, strict=True)):
+                        signature[full, k] = mix(np.minimum.reduceat(shingles * factor, first) + shift)
                 offsets = np.arange(len(sets) + 1, dtype=np.int32) * COORDINATES
                 yield pa.record_batch(
                     [
