@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
 from functools import lru_cache
 from struct import pack
 
@@ -28,7 +27,7 @@ from hhsurv.sources.tables import read_table
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words and pairs remembered by one process before it starts anew.
-MEMORY = 400_000
+MEMORY = 200_000
 
 
 class BytePairs:
@@ -132,8 +131,9 @@ class BytePairs:
             self._known[word] = ids
         return ids
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids))
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -142,19 +142,27 @@ def _encoder(path: str) -> BytePairs:
     return BytePairs.from_file(path)
 
 
-def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text", result: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str, text_column: str = "text", result: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add each text's token ids, packed as little-endian unsigned 32-bit numbers (binary).
 
     ranks is the path of a `.tiktoken` file that every executor can read. No
-    string is special. A null text counts as empty and gives no ids. A column of
-    docs that has the result's name is replaced.
+    string is special. A null text counts as empty and gives no ids. With the name
+    `decoded`, the bytes that the ids stand for are added too, by the same Python
+    worker. A column of docs that has a result's name is replaced.
     """
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(_encoder(ranks).encode)
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(ranks)
+        ids = texts.map(encoder.encode)
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(encoder.decode) if decoded else None})
 
-    return docs.withColumn(result, encode(F.coalesce(text_column, F.lit(""))))
+    both = encode(F.coalesce(text_column, F.lit("")))
+    names = [result, *([decoded] if decoded else [])]
+    kept = [docs[f"`{c}`"] for c in docs.columns if c not in names]
+    coded = docs.select(F.struct(*kept).alias("row"), both.alias("coded")) if kept else docs.select(both.alias("coded"))
+    results = [F.col("coded")[part].alias(name) for part, name in zip(("ids", "decoded"), names, strict=False)]
+    return coded.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in names), *results)
 
 
 def decode_ids(docs: DataFrame, ranks: str, ids_column: str = "ids", result: str = "decoded") -> DataFrame:
@@ -162,7 +170,7 @@ def decode_ids(docs: DataFrame, ranks: str, ids_column: str = "ids", result: str
 
     @F.pandas_udf("binary")
     def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda ids: _encoder(ranks).decode(np.frombuffer(ids, "<u4").tolist()))
+        return packed.map(_encoder(ranks).decode)
 
     return docs.withColumn(result, decode(F.coalesce(ids_column, F.lit(b""))))
 
@@ -171,7 +179,7 @@ def byte_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, ranks, decoded="decoded").select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

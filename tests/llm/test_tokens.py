@@ -76,6 +76,7 @@ def test_encoding_matches_ranked_merges_and_decodes(spark, sample_dir, name):
 def test_columns_with_the_results_names_give_way(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 3)], "doc_id long, text string, ids string, n_tokens int")
     path = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
-    assert encode_texts(docs, path).columns == docs.columns
+    assert encode_texts(docs, path).columns == ["doc_id", "text", "n_tokens", "ids"]
+    assert bytes(encode_texts(docs, path, decoded="text").first().text) == b"a b"
     assert with_token_counts(docs, os.path.join(FOLDER, "byte_bpe_50k.json")).first().n_tokens == 2
     assert with_token_counts(docs.limit(0), os.path.join(FOLDER, "byte_bpe_50k.json")).count() == 0
