@@ -13,6 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from hhsurv.llm.byte_pairs import WORD_PATTERN
@@ -115,8 +116,8 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return group.drop_columns("pack_group").append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
 
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("pack_group").applyInArrow(place, f"{schema}, sequence_id long, offset long")
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    return dealt.groupBy("pack_group").applyInArrow(place, schema)
 
 
 def packed_sequences_report(spark: SparkSession, data_dir: str) -> DataFrame:

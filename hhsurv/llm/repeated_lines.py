@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hhsurv.llm.repeats import NO_ID, bucket_count, doc_bucket, pack, unpack
 from hhsurv.llm.spans import SPACE_BYTES, mix
@@ -166,8 +167,7 @@ def drop_common_lines(
         .applyInArrow(_answer(fewest), _PACKET)
     )
     results = ["kept", "n_lines", "n_dropped"]
-    row = held.schema["row"].dataType.simpleString()
-    schema = f"row {row}, kept string, n_lines long, n_dropped long"
+    schema = StructType([held.schema["row"], *StructType.fromDDL("kept string, n_lines long, n_dropped long")])
     done = held.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(_drop(shortest, id_column, text_column), schema)
     return done.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in results), *results)
 

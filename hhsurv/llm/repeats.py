@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hhsurv.llm.spans import SpanHash, Texts, texts
 from hhsurv.session import checkpoint_root
@@ -255,7 +256,7 @@ def without_repeats(
 
         return pa.table({"row": rows} | finish(pc.struct_field(rows, text_column), covered))
 
-    row = held.schema["row"].dataType.simpleString()
+    schema = StructType([held.schema["row"], *StructType.fromDDL(results)])
     marked = settled.unionByName(closer).where("not closer")
-    done = held.groupBy("bucket").cogroup(marked.groupBy("bucket")).applyInArrow(close, f"row {row}, {results}")
+    done = held.groupBy("bucket").cogroup(marked.groupBy("bucket")).applyInArrow(close, schema)
     return done.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in names), *names)
