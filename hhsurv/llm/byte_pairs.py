@@ -27,7 +27,7 @@ from hhsurv.sources.tables import read_table
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words and pairs remembered by one process before it starts anew.
-MEMORY = 200_000
+MEMORY = 400_000
 
 
 class BytePairs:
