@@ -1,115 +1,60 @@
 """Tail probabilities for the handful of summary statistics a model reports.
 
-These run on the driver over a few scalars (one per coefficient or test), so
-they are plain Python. Implementations follow the standard series and
-continued-fraction expansions of the regularised incomplete gamma and beta
-functions.
+These run on the driver over a few scalars (one per coefficient or test). Each
+follows from the density itself: the chi-square tail of whole degrees of freedom
+is a finite sum, and Student's t is integrated over the angle whose tangent is
+t / sqrt(df).
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-15
-_TINY = 1e-300
+import numpy as np
 
 
 def normal_two_sided_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_q(a: float, x: float) -> float:
-    """Upper regularised incomplete gamma Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(10000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - gln))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
+def chi2_sf(x: float, df: int) -> float:
+    """Upper tail of the chi-square distribution with whole degrees of freedom.
 
-
-def chi2_sf(x: float, df: float) -> float:
-    """Upper tail of the chi-square distribution."""
+    Integrating by parts lowers df by two at a time, down to an exponential (even
+    df) or a normal tail (odd df); each step adds one term.
+    """
     if x is None or math.isnan(x) or df <= 0:
         return float("nan")
-    return _gamma_q(df / 2.0, x / 2.0)
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
     if x <= 0:
-        return 0.0
-    if x >= 1:
         return 1.0
-    front = math.exp(
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+    half = x / 2.0
+    start = 0.5 if df % 2 else 0.0
+    tail = math.erfc(math.sqrt(half)) if df % 2 else 0.0
+    powers = (start + k for k in range(int(df) // 2))
+    return min(1.0, tail + math.fsum(math.exp(p * math.log(half) - half - math.lgamma(p + 1.0)) for p in powers))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t."""
-    if t is None or math.isnan(t) or df <= 0:
-        return float("nan")
-    return beta_inc(df / 2.0, 0.5, df / (df + t * t))
+    """Two-sided p-value of Student's t, by Gauss-Legendre quadrature.
 
-
-def f_sf(f: float, df1: float, df2: float) -> float:
-    """Upper tail of the F distribution."""
-    if f is None or math.isnan(f) or f < 0:
+    The density is a power of the angle's cosine. It is taken relative to its value
+    at the angle of t, so that tiny tails keep their precision, up to where it has
+    fallen below exp(-50) or the right angle comes.
+    """
+    if t is None or math.isnan(t) or df <= 0:
         return float("nan")
-    return beta_inc(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
+    slope = abs(t) / math.sqrt(df)
+    angle, power = math.atan(slope), df - 1.0
+    reach = math.pi / 2 - angle
+    if power > 0:
+        reach = min(reach, 100.0 / power / (slope + math.sqrt(slope * slope + 100.0 / power)))
+    if reach <= 0:
+        return 0.0
+    nodes, weights = np.polynomial.legendre.leggauss(32)
+    edges = np.linspace(0.0, reach, 17)
+    step = edges[1] / 2
+    beyond = (edges[:-1, None] + step * (nodes + 1)).ravel()
+    ratio = np.maximum(np.cos(beyond) - slope * np.sin(beyond), 0.0) ** power
+    area = float((np.tile(weights, 16) * ratio).sum() * step)
+    log_density = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - math.log(math.pi) / 2 - power / 2 * math.log1p(slope * slope)
+    return min(1.0, 2.0 * area * math.exp(log_density))

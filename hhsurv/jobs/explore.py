@@ -71,7 +71,7 @@ def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual quartiles, residual error, R-squared, adjusted R-squared and F test of that fit."""
-    from ..functions.distributions import f_sf
+    from ..functions.distributions import t_two_sided_p
 
     rows = _ols_rows(spark, data_dir).persist()
     s = ols_summary(ols_moments(rows, "y", "x"))
@@ -79,7 +79,7 @@ def ols_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     q = exact_quantiles(resid, "r", [0.0, 0.25, 0.5, 0.75, 1.0])
     rows.unpersist()
     return spark.createDataFrame(
-        [(s["n"], s["df"], s["sigma"], s["r2"], s["adj_r2"], s["f"], f_sf(s["f"], 1, s["df"]), *q)],
+        [(s["n"], s["df"], s["sigma"], s["r2"], s["adj_r2"], s["f"], None if s["f"] is None else t_two_sided_p(s["f"] ** 0.5, s["df"]), *q)],
         "n bigint, df_residual bigint, residual_std_error double, r_squared double, adj_r_squared double, "
         "f_statistic double, f_p_value double, resid_min double, resid_q1 double, resid_median double, "
         "resid_q3 double, resid_max double",

@@ -21,6 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ..session import checkpoint_root
 
 
+# Parts into which a join key's rows are split.
+SALTS = 64
+
+
 def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on same-named keys where a missing key matches a missing key.
 
@@ -36,6 +40,19 @@ def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def spread_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """`null_safe_left_join` with a small table of groups, for keys that hold a large share of the left rows.
+
+    Each left row gets one of SALTS numbers from its `spread_by` columns. The
+    groups are attached to the distinct (key, number) pairs first, so every key
+    is joined to the rows in as many parts, whatever its size.
+    """
+    salt = "__salt"
+    salted = left.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    parts = salted.select(*keys, salt).distinct()
+    return null_safe_left_join(salted, null_safe_left_join(parts, right, keys), [*keys, salt]).drop(salt)
+
+
 def _tag_partition(schema: pa.Schema):
     def tag(batches):
         from pyspark import TaskContext
@@ -125,24 +142,19 @@ def group_sizes(df: DataFrame, key_cols: Sequence[str], name: str = "n") -> Data
 def with_row_index(df: DataFrame, name: str) -> DataFrame:
     """Number all rows 1..n in a fixed order, without sorting.
 
-    The rows are spread evenly and checkpointed, so partitions and their order are fixed; each
-    row's index is its position within its partition plus the sizes of the
-    earlier partitions (one count per partition reaches the driver).
+    Each row's partition and its place there are written with the row to a
+    checkpoint, so the numbers stay the same however the result is partitioned
+    later. A row's number is its place plus the sizes of the earlier partitions
+    (one count per partition reaches the driver).
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # Balanced partitions: later per-partition stages (model sums) run one task each.
-    stable = df.repartition(max(1, spark.sparkContext.defaultParallelism)).checkpoint(eager=True)
-    pid, local = "__pid", "__local"
-    out_struct = T.StructType(
-        list(stable.schema.fields)
-        + [T.StructField(pid, T.IntegerType(), False), T.StructField(local, T.LongType(), False)]
-    )
-    tagged = stable.mapInArrow(_tag_partition(to_arrow_schema(out_struct)), out_struct)
-    sizes = sorted((r[pid], r["n"]) for r in tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for part, n in sizes:
-        offsets += [F.lit(part), F.lit(running)]
-        running += n
-    start = F.element_at(F.create_map(*offsets), F.col(pid)) if offsets else F.lit(0)
-    return tagged.withColumn(name, start + F.col(local) + 1).drop(pid, local)
+    checkpoint_root(df.sparkSession)
+    at, part = "__at", "__part"
+    placed = df.withColumn(at, F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn(part, F.shiftright(at, 33).cast("int"))
+    sizes = {r[part]: r["n"] for r in placed.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect()}
+    starts, running = [], 0
+    for number in range(max(sizes, default=0) + 1):
+        starts.append(F.lit(running).cast("long"))
+        running += sizes.get(number, 0)
+    place = F.col(at) - F.shiftleft(F.col(part).cast("long"), 33)
+    return placed.withColumn(name, F.array(*starts)[F.col(part)] + place + 1).drop(at, part)

@@ -33,7 +33,7 @@ from ..functions.columns import (
     lenient_int,
     sentinel_to_null,
 )
-from ..operators.relational import null_safe_left_join, positions_within_groups
+from ..operators.relational import positions_within_groups, spread_left_join
 from ..sources.tables import HOUSEHOLD_KEY
 
 # Home-language codes of the study and their labels, in code order.
@@ -192,7 +192,7 @@ def with_twin_flag(children: DataFrame) -> DataFrame:
     """twins = 1 when another study child shares household and full birth date (missing matches missing)."""
     key = HOUSEHOLD_KEY + BIRTH_DATE
     sizes = children.groupBy(*key).agg(F.count(F.lit(1)).alias("__same_date"))
-    joined = null_safe_left_join(children, sizes, key)
+    joined = spread_left_join(children, sizes, key, ["child_id"])
     return joined.withColumn("twins", F.when(F.col("__same_date") > 1, 1).otherwise(0)).drop(
         "__same_date"
     )
@@ -229,12 +229,17 @@ def parent_table(recoded: DataFrame, role: str) -> DataFrame:
 
 
 def with_caretaker(children: DataFrame, mothers: DataFrame, fathers: DataFrame) -> DataFrame:
-    """Attach both parents' records and class the child as joint, mother, father or other."""
-    m = mothers.drop("mother_id")
-    f = fathers.drop("father_id")
-    out = children.join(m, HOUSEHOLD_KEY + ["line_mother"], "left").join(
-        f, HOUSEHOLD_KEY + ["line_father"], "left"
-    )
+    """Attach both parents' records and class the child as joint, mother, father or other.
+
+    Children without a pointer match nothing. A further key, which is 0 for all
+    others and for the parents, spreads them, since one large household can hold very many.
+    """
+    out = children
+    for role, parents in (("mother", mothers), ("father", fathers)):
+        line = F.col(f"line_{role}")
+        apart = F.when(line.isNull() | (line == 0), F.xxhash64("child_id")).otherwise(F.lit(0).cast("long"))
+        table = parents.drop(f"{role}_id").withColumn("__apart", F.lit(0).cast("long"))
+        out = out.withColumn("__apart", apart).join(table, [*HOUSEHOLD_KEY, f"line_{role}", "__apart"], "left").drop("__apart")
     out = out.fillna({"mother_present": 0, "father_present": 0})
     mp, fp = F.col("mother_present"), F.col("father_present")
     caretaker = (
@@ -283,9 +288,8 @@ def with_parent_imputation(rows: DataFrame, females: DataFrame, males: DataFrame
     set between the two passes: 1 when neither the parent nor the same-sex
     stand-in has an age.
     """
-    out = rows.join(females.drop("hhid"), HOUSEHOLD_KEY, "left").join(
-        males.drop("hhid"), HOUSEHOLD_KEY, "left"
-    )
+    stand_ins = females.drop("hhid").join(males.drop("hhid"), HOUSEHOLD_KEY, "full")
+    out = spread_left_join(rows, stand_ins, HOUSEHOLD_KEY, ["child_id"])
     out = out.fillna({"femcare_present": 0, "mencare_present": 0})
     own = {f"own_{r}_{a}": F.col(f"{r}_{a}") for r in ("mother", "father") for a in PARENT_ATTRIBUTES}
     out = out.withColumns(own)

@@ -7,7 +7,7 @@ same way. Lines are classified as accepted (typed row), rejected (kept in a
 quarantine with a reason) or skipped (blank lines and repeated headers).
 
 The work is one pass over the lines joined to a one-row-per-file header
-table; that table is broadcast when its row count is under a checked bound.
+table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import DWELLING_SCHEMA, PERSON_SCHEMA
@@ -24,8 +24,6 @@ from .tables import DWELLING_SCHEMA, PERSON_SCHEMA
 # Header names that denote the schooling column: its delivered spelling and
 # the same bytes mis-decoded as Latin-1, both in lower case.
 SCHOOLING_HEADER_ALIASES = ("añoest", "aã±oest")
-# Largest number of files whose header table is broadcast to every task.
-BROADCAST_HEADER_LIMIT = 100_000
 # Field patterns: integers are an optional '-' and digits; decimals use '.'.
 INTEGER_FIELD = r"^-?[0-9]+\z"
 DECIMAL_FIELD = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -56,7 +54,7 @@ DWELLING = FileLayout("dwelling", "dwelling_", tuple(DWELLING_SCHEMA))
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def header_column_name(field: Column) -> Column:
@@ -98,17 +96,10 @@ def _typed_field(raw: Column, spark_type: str) -> tuple[Column, Column]:
     return value, ~missing & value.isNull()
 
 
-def _join_headers(data: DataFrame, headers: DataFrame, header_count: int | None) -> DataFrame:
-    if header_count is not None and header_count <= BROADCAST_HEADER_LIMIT:
-        headers = F.broadcast(headers)
-    return data.join(headers, "file_name", "left")
-
-
 def classify_lines(
     lines: DataFrame,
     headers: DataFrame,
     layout: FileLayout,
-    header_count: int | None = None,
 ) -> DataFrame:
     """Data lines (line_no > 1) of the layout's files with status, reason and typed columns.
 
@@ -117,7 +108,7 @@ def classify_lines(
     """
     data = lines.filter(F.col("file_name").startswith(layout.prefix) & (F.col("line_no") > 1))
     data = data.select("file_name", "line_no", "line", without_cr(F.col("line")).alias("__text"))
-    joined = _join_headers(data, headers, header_count)
+    joined = data.join(headers, "file_name", "left")
     # Staged projections: the split line, then the raw field of each column,
     # then typed values, so no intermediate is evaluated more than once.
     keep = ["file_name", "line_no", "line", "__text", "header_text", "header_ok", "n_header_fields"]
@@ -138,7 +129,7 @@ def classify_lines(
     for b in bad_cols[1:]:
         any_bad = any_bad | b
     typed = raws.select(*keep, "__n_fields", *typed_cols, any_bad.alias("__any_bad"))
-    skipped = (F.col("__text") == "") | (F.col("__text") == F.col("header_text"))
+    skipped = (F.col("__text") == "") | F.coalesce(F.col("__text") == F.col("header_text"), F.lit(False))
     reason = (
         F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit(REASON_MISSING_COLUMN))
         .when(F.col("__n_fields") != F.col("n_header_fields"), F.lit(REASON_FIELD_COUNT))
@@ -168,7 +159,7 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def parse_files(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Classify every data line of the layout's files in one pass."""
     headers = file_headers(lines, layout)
-    return classify_lines(lines, headers, layout, headers.count())
+    return classify_lines(lines, headers, layout)
 
 
 def file_report(lines: DataFrame, layouts: Sequence[FileLayout] = (ROSTER, DWELLING)) -> DataFrame:
@@ -176,7 +167,7 @@ def file_report(lines: DataFrame, layouts: Sequence[FileLayout] = (ROSTER, DWELL
     parts = []
     for layout in layouts:
         headers = file_headers(lines, layout)
-        classified = classify_lines(lines, headers, layout, headers.count())
+        classified = classify_lines(lines, headers, layout)
         counts = classified.groupBy("file_name").agg(
             F.count_if(F.col("status") == "accepted").alias("n_accepted"),
             F.count_if(F.col("status") == "rejected").alias("n_rejected"),
@@ -223,29 +214,27 @@ def write_parsed(classified: DataFrame, layout: FileLayout, out_dir: str) -> tup
     return table_dir, quarantine_dir
 
 
-def scan_delimited(spark, path: str, layout: FileLayout, encoding: str = "UTF-8") -> DataFrame:
-    """Read ';'-separated files with a header straight from storage, typed by header name.
+def read_lines(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
+    """Lines of UTF-8 files as (file_name, line_no, line), to be parsed with the layout.
 
-    Spark's CSV reader splits large files across tasks and binds fields by the
-    header's names. Every field is read as text first and then typed with the
-    same rules as `classify_lines`; a field that fails its type becomes
-    missing here (use the line-table parse to quarantine such lines instead).
+    Large files are split across tasks, so only a file's first line is known for
+    what it is: it has line_no 1, and all others grow in order without being consecutive.
     """
-    raw = (
-        spark.read.option("sep", ";")
-        .option("header", "true")
-        .option("inferSchema", "false")
-        .option("encoding", encoding)
-        .option("nullValue", "NA")
-        .csv(path)
+    lines = spark.read.text(path).select(
+        F.concat(F.lit(layout.prefix), F.col("_metadata.file_path")).alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
     )
-    renamed = raw.select(*[F.col(f"`{c}`").alias(str(c)) for c in raw.columns])
-    lowered = {c: c.lower() for c in renamed.columns}
-    for c in renamed.columns:
-        if c.lower() in SCHOOLING_HEADER_ALIASES:
-            lowered[c] = "anoest"
-    by_name = {lowered[c]: F.col(f"`{c}`") for c in renamed.columns}
-    missing = [n for n in layout.names if n not in by_name]
-    if missing:
-        raise ValueError(f"files at {path} lack columns {missing}")
-    return renamed.select(*[_typed_field(by_name[n], t)[0].alias(n) for n, t in layout.columns])
+    first = lines.where("opens").groupBy("file_name").agg(F.min("at").alias("first"))
+    number = F.when(F.col("at") == F.col("first"), 1).otherwise(F.col("at") + 2)
+    return lines.join(first, "file_name").select("file_name", number.cast("long").alias("line_no"), "line")
+
+
+def scan_delimited(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
+    """Typed rows of ';'-separated files straight from storage, each file bound by its own header.
+
+    The same rules hold as for a table of lines; lines that they reject are left
+    out (`parse_files` over `read_lines` shows them).
+    """
+    return parse_files(read_lines(spark, path, layout), layout).where("status = 'accepted'").select(*layout.names)

@@ -82,7 +82,7 @@ class LineIngest:
         known_files = all_headers.select("file_name")
         ready = candidates.join(known_files, "file_name", "left_semi")
         waiting = candidates.join(known_files, "file_name", "left_anti")
-        classified = classify_lines(ready, all_headers, self.layout, all_headers.count())
+        classified = classify_lines(ready, all_headers, self.layout)
         classified = classified.persist()
         accepted_rows(classified, self.layout).write.mode("overwrite").parquet(self.path("roster", batch_id))
         rejected_lines(classified).write.mode("overwrite").parquet(self.path("quarantine", batch_id))

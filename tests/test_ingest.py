@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from hhsurv.sources.delimited import DWELLING, ROSTER, file_report, parse_files
+from hhsurv.sources.delimited import DWELLING, ROSTER, file_report, parse_files, scan_delimited
 from hhsurv.streaming.roster_stream import LINE_SCHEMA, start_line_ingest
 
 FIELDS = ["UPM", "NVIVI", "NHOGA", "L02", "DPTO", "AREA", "P02", "P03", "P06", "P05M", "P05P",
@@ -99,3 +99,22 @@ def test_stream_holds_lines_until_their_header_and_survives_a_restart(spark):
     assert streamed == expected and len(expected) == 2
     quarantined = sorted((r.file_name, r.line_no, r.reason) for r in handler.quarantine(spark).collect())
     assert len(quarantined) == 4
+
+
+def test_one_carriage_return_is_removed_and_a_missing_header_is_named(spark):
+    rows = [("dwelling_a.csv", 1, "UPM;NVIVI;NHOGA;V03;V04;V05\r"), ("dwelling_a.csv", 2, "7;1;1;2;3;5\r"),
+            ("dwelling_a.csv", 3, "7;1;1;2;3;5\r\r"), ("dwelling_b.csv", 2, "7;1;1;2;3;5")]
+    got = {(r.file_name, r.line_no): (r.status, r.reason) for r in parse_files(spark.createDataFrame(rows, LINE_SCHEMA), DWELLING).collect()}
+    assert got == {
+        ("dwelling_a.csv", 2): ("accepted", None),
+        ("dwelling_a.csv", 3): ("rejected", "bad_value"),
+        ("dwelling_b.csv", 2): ("rejected", "missing_column"),
+    }
+
+
+def test_files_are_read_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("UPM;NVIVI;NHOGA;V03;V04;V05\n1;2;3;4;5;6\n" + "1;2;3;4;5;NA\n" * 3, encoding="utf-8")
+    (tmp_path / "b.csv").write_text("V05;V04;V03;NHOGA;NVIVI;UPM\r\n6;5;4;3;2;1\r\n6;5;4;3;2;x\r\n", encoding="utf-8")
+    got = scan_delimited(spark, str(tmp_path), DWELLING).collect()
+    assert sorted(tuple(r) for r in got if r.v05) == [(1, 2, 3, 4, 5, 6)] * 2
+    assert len(got) == 5

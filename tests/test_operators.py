@@ -10,7 +10,7 @@ from hhsurv.operators.concordance import concordance
 from hhsurv.operators.cox import CoxModel
 from hhsurv.operators.quantiles import exact_medians, exact_quantiles
 from hhsurv.operators.regression import loess_curves, ols_moments, ols_summary
-from hhsurv.operators.relational import positions_within_groups, repeated_keys, with_row_index
+from hhsurv.operators.relational import SALTS, positions_within_groups, repeated_keys, spread_left_join, with_row_index
 
 
 def test_positions_split_a_hot_group_and_number_copies(spark):
@@ -206,3 +206,31 @@ def test_loess_fit_matches_direct_weighted_quadratic(spark):
         beta = np.linalg.solve(design.T @ (design * w[:, None]), design.T @ (w * y))
         assert got[i + 1].fit == pytest.approx(beta[0], rel=1e-9, abs=1e-12)
         assert got[i + 1].lower < got[i + 1].fit < got[i + 1].upper
+
+
+def test_row_index_survives_repartitioning(spark):
+    df = spark.range(0, 1000, 1, 7)
+    indexed = with_row_index(df, "i")
+    for again in (indexed.coalesce(1), indexed.union(indexed.limit(0)), indexed.repartition(3)):
+        assert sorted(r.i for r in again.collect()) == list(range(1, 1001))
+
+
+def test_spread_join_splits_a_hot_key(spark):
+    rows = [(1, None, i) for i in range(5000)] + [(g, g % 3, 9000 + g) for g in range(2, 50)]
+    left = spark.createDataFrame(rows, "h int, d int, id int")
+    sizes = left.groupBy("h", "d").agg(F.count("*").alias("n"))
+    got = spread_left_join(left, sizes, ["h", "d"], ["id"])
+    assert sorted((r.id, r.n) for r in got.collect()) == sorted((i, 5000 if h == 1 else 1) for h, _, i in rows)
+    parts = left.groupBy("h", F.pmod(F.xxhash64("id"), F.lit(SALTS))).count()
+    assert parts.agg(F.max("count")).first()[0] < 5000 * 3 / SALTS
+
+
+def test_concordance_with_very_many_times(spark):
+    rng = np.random.default_rng(6)
+    n = 4500
+    order = rng.permutation(n)
+    df = spark.createDataFrame([(float(i), 1, -float(order[i])) for i in range(n)], "time double, event int, score double")
+    got = concordance(df)
+    later = np.array([(order[i + 1 :] > order[i]).sum() for i in range(n)])
+    assert (got["n_concordant"], got["n_tied"]) == (later.sum(), 0)
+    assert got["n_concordant"] + got["n_discordant"] == n * (n - 1) // 2
