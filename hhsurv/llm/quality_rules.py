@@ -81,7 +81,9 @@ def quality_rules(docs: DataFrame, least_kept: float = 0.5, text_column: str = "
     left = F.length(F.regexp_replace("clean_text", "[\\x20\\x09-\\x0D]+", ""))
     judged = counted.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     judged = judged.withColumn("kept", ~F.col("base_failed") & (left >= least_kept * F.col("word_chars")))
-    return judged.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in results), *results)
+    # a filter on the verdict stays above the explode, so it doesn't evaluate the rules again
+    once = judged.select(F.explode(F.array(F.struct("row", *results))).alias("doc"))
+    return once.select(*(F.col("doc.row")[c].alias(c) for c in docs.columns if c not in results), *(f"doc.{r}" for r in results))
 
 
 def quality_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
