@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import share
-from ..functions.columns import top_coded
+from ..functions.columns import labelled, top_coded
+from ..operators.estimates import weighted_rates
+from ..operators.profile import drop_null_columns
 from ..plans import household as hh
 from ..plans.study import Study
 from ..sources.tables import read_dwellings
@@ -215,14 +217,28 @@ ANALYSIS_KEEP = ["hh_relation", "line_mother", "line_father", "level_grade_fathe
 
 
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole preparation as one table: columns with any missing value pruned, language labelled.
+    """The whole preparation as one table: columns with any missing value pruned, language labelled."""
+    return pruned_analysis(Study.from_dir(spark, data_dir).analysis)
 
-    One aggregate finds the columns with missing values (a single row reaches
-    the driver); the keep-list columns stay and move to the end.
-    """
-    from ..functions.columns import labelled
-    from ..operators.profile import drop_null_columns
 
-    rows = Study.from_dir(spark, data_dir).analysis.select(*ANALYSIS_COLUMNS)
+def pruned_analysis(analysis: DataFrame) -> DataFrame:
+    """The analysis rows without columns that hold a missing value, language labelled.
+
+    One aggregate finds those columns (a single row reaches the driver); the
+    keep-list columns stay and move to the end.
+    """
+    rows = analysis.select(*ANALYSIS_COLUMNS)
     rows = rows.withColumn("language", labelled("language", hh.LANGUAGE_LABELS))
     return drop_null_columns(rows, ANALYSIS_KEEP)
+
+
+def population_school_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted totals and rates of the three schooling outcomes, by area and department, with errors.
+
+    Sampling errors treat each primary sampling unit as one draw. Children are
+    summed per unit first, so everything later handles a few rows per unit.
+    """
+    children = hh.with_schooling_outcomes(hh.child_sample(Study.from_dir(spark, data_dir).recoded))
+    return weighted_rates(
+        children, ["dropout", "never_started_school", "delayed_school"], ["area", "dpto"], unit="upm", weight="fex"
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import labelled, top_coded
 from ..operators.kaplan_meier import CURVE_COLUMNS, km_at_times, km_curve, step_plot_table, survival_pairs
+from ..operators.log_rank import log_rank_tests
 from ..plans.household import LANGUAGE_LABELS
 from ..plans.study import Study
 
@@ -69,12 +70,13 @@ def km_by_birth_order_top_coded(spark: SparkSession, data_dir: str) -> DataFrame
     return _stratified(subjects, top_coded("birth_order", BIRTH_ORDER_CAP))
 
 
-def _fit_strata(subjects: DataFrame, include_overall: bool) -> DataFrame:
-    """Subjects repeated once per fit, with that fit's stratum label."""
+def _fit_strata(subjects: DataFrame, include_overall: bool, order_cap: int | None = None) -> DataFrame:
+    """Subjects repeated once per fit, with that fit's stratum label; birth orders from a cap on are pooled."""
+    order = top_coded("birth_order", order_cap) if order_cap else F.col("birth_order").cast("string")
     fits = [
         F.struct(F.lit("language").alias("fit"), labelled("language", LANGUAGE_LABELS).alias("stratum")),
         F.struct(F.lit("caretaker").alias("fit"), F.col("caretaker").alias("stratum")),
-        F.struct(F.lit("birth_order").alias("fit"), F.col("birth_order").cast("string").alias("stratum")),
+        F.struct(F.lit("birth_order").alias("fit"), order.alias("stratum")),
     ]
     if include_overall:
         fits.insert(0, F.struct(F.lit("overall").alias("fit"), F.lit("all").alias("stratum")))
@@ -89,6 +91,18 @@ def km_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     return km_curve(_fit_strata(subjects, False), ["fit", "stratum"])
 
 
+def survival_curve_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-rank tests: do languages, caretaker classes or birth orders differ in how long children stay?"""
+    subjects = _subjects(Study.from_dir(spark, data_dir), with_order=True)
+    return log_rank_tests(_fit_strata(subjects, False, BIRTH_ORDER_CAP))
+
+
+def study_curves(analysis: DataFrame) -> DataFrame:
+    """The overall curve and the three stratified fits of an analysis table, in one long table."""
+    subjects = survival_pairs(analysis, "years_school", "dropout")
+    return km_curve(_fit_strata(subjects, True), ["fit", "stratum"])
+
+
 def km_at_times_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language, caretaker and birth-order curves each read at 1..13 years of schooling."""
     subjects = _subjects(Study.from_dir(spark, data_dir), with_order=True)

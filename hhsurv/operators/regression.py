@@ -32,7 +32,7 @@ def ols_moments(df: DataFrame, y: str, x: str) -> dict:
 
 
 def ols_summary(m: dict) -> dict:
-    """Coefficients, errors, t and p values and fit statistics of y = a + b x."""
+    """Coefficients, errors, t and p values and fit statistics of y = a + b x; None where undefined."""
     n, sxx, syy, sxy, mx, my = m["n"], m["sxx"], m["syy"], m["sxy"], m["mx"], m["my"]
     b = sxy / sxx
     a = my - b * mx

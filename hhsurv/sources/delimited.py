@@ -220,7 +220,7 @@ def read_lines(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
     Large files are split across tasks, so only a file's first line is known for
     what it is: it has line_no 1, and all others grow in order without being consecutive.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.concat(F.lit(layout.prefix), F.col("_metadata.file_path")).alias("file_name"),
         (F.col("_metadata.file_block_start") == 0).alias("opens"),
         F.monotonically_increasing_id().alias("at"),
