@@ -98,7 +98,7 @@ class Texts:
         return starts, ends, np.searchsorted(starts, self.bounds)
 
 
-def texts(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 20) -> Iterator[Texts]:
+def texts(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 19) -> Iterator[Texts]:
     """The column's texts as UTF-8, null as empty, in runs of about most_bytes (a longer text stands alone)."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
