@@ -7,7 +7,8 @@ the stretch of text that all its windows cover:
 
 1. Anchors meet by gram. Equal contexts settle all their windows at once.
 2. Where one gram has several contexts, one anchor of each context is looked at
-   closely: its windows are hashed one by one and meet by window hash.
+   closely: its windows are hashed one by one and meet by window hash. The hash of
+   a window's first half must agree too, so that windows are told apart by 128 bits.
 3. The windows found to be repeated go back to their documents.
 
 Hashes travel in packets, one row for each batch of texts and bucket. A batch
@@ -210,11 +211,11 @@ def _window_packets(windows: Windows, buckets: int, id_column: str, text_column:
             at = np.flatnonzero(marks.cover(here, bounds, 0))
             row = np.searchsorted(bounds, at, side="right") - 1
             at, row = (x[at + windows.width <= bounds[row + 1]] for x in (at, row))
-            found.append((here[row].view(np.uint64), (at - bounds[row]).astype(np.uint64), elements.spans(at, at + windows.width)))
+            whole, half = (elements.spans(at, at + size) for size in (windows.width, (windows.width + 1) // 2))
+            found.append((here[row].view(np.uint64), (at - bounds[row]).astype(np.uint64), np.ones(len(at), np.uint64), whole, half))
         if not found:
             return _table([])
-        doc, start, gram = map(np.concatenate, zip(*found, strict=True))
-        return _send({"doc": doc, "start": start, "count": np.ones_like(doc), "gram": gram, "context": np.zeros_like(doc)}, buckets, windows.keep_first)
+        return _send(dict(zip(_FIELDS, map(np.concatenate, zip(*found, strict=True)), strict=True)), buckets, windows.keep_first)
 
     return send
 
