@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.quantiles import exact_medians, exact_quantiles
 from ..operators.regression import loess_curves, ols_moments, ols_summary, series_rows
 from ..plans.study import Study
+from ..session import checkpoint_root
 
 MEDIAN_COLUMNS = ["mother_age", "mother_years_school", "father_age", "father_years_school"]
 # Relative rank error of the approximate median (well inside the 1% allowed).
@@ -18,6 +19,12 @@ SCATTER_PAIRS = [
 ]
 
 
+def _parent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns to fill, checkpointed, as they are read for the medians and again for the result."""
+    checkpoint_root(spark)
+    return Study.from_dir(spark, data_dir).imputed_rows().select("child_id", *MEDIAN_COLUMNS).checkpoint()
+
+
 def _fill(rows: DataFrame, fills: dict) -> DataFrame:
     return rows.select(
         "child_id",
@@ -27,14 +34,14 @@ def _fill(rows: DataFrame, fills: dict) -> DataFrame:
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing parent ages and schooling replaced by each column's exact median."""
-    rows = Study.from_dir(spark, data_dir).imputed_rows().select("child_id", *MEDIAN_COLUMNS).persist()
+    rows = _parent_columns(spark, data_dir)
     fills = exact_medians(rows, MEDIAN_COLUMNS)
     return _fill(rows, fills)
 
 
 def median_impute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As median_impute, with each median from a mergeable quantile sketch."""
-    rows = Study.from_dir(spark, data_dir).imputed_rows().select("child_id", *MEDIAN_COLUMNS).persist()
+    rows = _parent_columns(spark, data_dir)
     got = rows.agg(
         *[F.percentile_approx(F.col(c).cast("double"), 0.5, APPROX_ACCURACY).alias(c) for c in MEDIAN_COLUMNS]
     ).first()

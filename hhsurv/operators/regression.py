@@ -31,24 +31,38 @@ def ols_moments(df: DataFrame, y: str, x: str) -> dict:
     return {k: (float(row[k]) if row[k] is not None else None) for k in ("n", "mx", "my", "sxx", "syy", "sxy")}
 
 
+def _ratio(a: float | None, b: float | None) -> float | None:
+    return a / b if a is not None and b else None
+
+
 def ols_summary(m: dict) -> dict:
-    """Coefficients, errors, t and p values and fit statistics of y = a + b x."""
-    n, sxx, syy, sxy, mx, my = m["n"], m["sxx"], m["syy"], m["sxy"], m["mx"], m["my"]
-    b = sxy / sxx
+    """Coefficients, errors, t and p values and fit statistics of y = a + b x.
+
+    What the rows don't determine is None: everything if x doesn't vary, errors
+    with two rows or fewer, and tests of a perfect fit.
+    """
+    n, sxx, syy, sxy, mx, my = m["n"] or 0, m["sxx"], m["syy"], m["sxy"], m["mx"], m["my"]
+    dfr = max(n - 2, 0)
+    b = _ratio(sxy, sxx)
+    out = dict.fromkeys(["a", "b", "se_a", "se_b", "t_a", "t_b", "p_a", "p_b", "sigma", "r2", "adj_r2", "f"])
+    out |= {"n": int(n), "df": int(dfr)}
+    if b is None:
+        return out
     a = my - b * mx
-    rss = max(syy - sxy * sxy / sxx, 0.0)
-    dfr = n - 2
+    rss = max(syy - b * sxy, 0.0)
+    unexplained = _ratio(rss, syy)
+    out |= {"a": a, "b": b, "r2": None if unexplained is None else 1.0 - unexplained}
+    if not dfr:
+        return out
     sigma2 = rss / dfr
-    se_b = (sigma2 / sxx) ** 0.5
-    se_a = (sigma2 * (1.0 / n + mx * mx / sxx)) ** 0.5
-    r2 = 1.0 - rss / syy
-    f = (syy - rss) / sigma2
-    return {
-        "a": a, "b": b, "se_a": se_a, "se_b": se_b,
-        "t_a": a / se_a, "t_b": b / se_b,
-        "p_a": t_two_sided_p(a / se_a, dfr), "p_b": t_two_sided_p(b / se_b, dfr),
-        "n": int(n), "df": int(dfr), "sigma": sigma2 ** 0.5, "r2": r2,
-        "adj_r2": 1.0 - (1.0 - r2) * (n - 1) / dfr, "f": f,
+    se_a, se_b = (sigma2 * (1.0 / n + mx * mx / sxx)) ** 0.5, (sigma2 / sxx) ** 0.5
+    t_a, t_b = _ratio(a, se_a), _ratio(b, se_b)
+    return out | {
+        "se_a": se_a, "se_b": se_b, "t_a": t_a, "t_b": t_b,
+        "p_a": None if t_a is None else t_two_sided_p(t_a, dfr),
+        "p_b": None if t_b is None else t_two_sided_p(t_b, dfr),
+        "sigma": sigma2 ** 0.5, "f": _ratio(syy - rss, sigma2),
+        "adj_r2": None if unexplained is None else 1.0 - unexplained * (n - 1) / dfr,
     }
 
 

@@ -98,8 +98,8 @@ def test_cox_matches_naive_fit_and_drops_collinear_column(spark, ties):
     np.testing.assert_allclose(fit.coef[:4], ref_beta, rtol=1e-7, atol=1e-9)
     np.testing.assert_allclose(fit.se[:4], ref_se, rtol=1e-7)
     assert fit.loglik == pytest.approx(ref_ll, rel=1e-10)
-    spread = CoxModel(ties=ties, time_collect_limit=0).fit(df, ["a", "b", "c", "d", "ab"])
-    np.testing.assert_allclose(spread.coef[:4], fit.coef[:4], rtol=1e-10)
+    together = CoxModel(ties=ties).fit(df.coalesce(1), ["a", "b", "c", "d", "ab"])
+    np.testing.assert_allclose(together.coef[:4], fit.coef[:4], rtol=1e-10)
 
 
 def test_cox_known_answer_remission_times(spark):
@@ -189,6 +189,24 @@ def test_ols_matches_numpy(spark):
     assert s["r2"] == pytest.approx(1 - rss[0] / ((y - y.mean()) ** 2).sum(), rel=1e-10)
 
 
+@pytest.mark.parametrize(
+    "points, known",
+    [
+        ([(1, 3), (2, 5), (3, 7)], {"a": 1.0, "b": 2.0, "sigma": 0.0, "r2": 1.0, "adj_r2": 1.0}),
+        ([(1, 3), (2, 5)], {"a": 1.0, "b": 2.0, "r2": 1.0}),
+        ([(1, 4), (2, 4), (3, 4)], {"a": 4.0, "b": 0.0, "sigma": 0.0}),
+        ([(2, 3), (2, 5), (2, 9)], {}),
+        ([], {}),
+    ],
+)
+def test_ols_leaves_out_what_is_undefined(spark, points, known):
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in points], "x double, y double")
+    s = ols_summary(ols_moments(df, "y", "x"))
+    assert (s.pop("n"), s.pop("df")) == (len(points), max(len(points) - 2, 0))
+    s.pop("se_a"), s.pop("se_b")
+    assert {k: v for k, v in s.items() if v is not None} == pytest.approx(known)
+
+
 def test_loess_fit_matches_direct_weighted_quadratic(spark):
     rng = np.random.default_rng(13)
     x = rng.integers(15, 70, 600).astype(float)
