@@ -36,14 +36,14 @@ def _extended_loglik(beta, t, e, x):
     return total
 
 
-@pytest.mark.parametrize("collect_limit", [2000, 1])
-def test_constant_effects_match_extended_likelihood(spark, collect_limit):
+@pytest.mark.parametrize("parts", [1, 3])
+def test_constant_effects_match_extended_likelihood(spark, parts):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(150, 2)).round(2)
     t, e = rng.integers(1, 7, 150), rng.integers(0, 2, 150)
     rows = [(int(a), int(b), [*map(float, c), float(c[0] * 2)]) for a, b, c in zip(t, e, x)]
-    df = spark.createDataFrame(rows, "time int, event int, x array<double>").repartition(3)
-    fit = CoxModel(time_collect_limit=collect_limit).fit(df, ["a", "b", "twice_a"])
+    df = spark.createDataFrame(rows, "time int, event int, x array<double>").repartition(parts)
+    fit = CoxModel().fit(df, ["a", "b", "twice_a"])
 
     step, at = 1e-3, np.concatenate([fit.coef[:2], [0.0, 0.0]])
     moves = np.eye(4) * step
