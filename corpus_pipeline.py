@@ -49,9 +49,9 @@ def drop_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 2,048 tokens."""
+    """Tokenise the documents and place their pieces, with their token ids and a checksum of these, in sequences of 2,048 tokens."""
     pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

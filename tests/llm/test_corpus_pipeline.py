@@ -1,5 +1,12 @@
 """The stages in a row over texts made up for the test."""
 
+import os
+import zlib
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -24,5 +31,11 @@ def test_stages_take_effect(spark, tmp_path):
     assert set(texts[2]) - set(texts[3]) == {301, 302}
     assert not any("shared30" in t for t in texts[4].values())
     assert all(texts[4][i] == texts[0][i] for i in range(20))
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in packed.collect()} == set(texts[4])
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == set(texts[4])
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
+    ids = defaultdict(bytes)
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        ids[r.doc_id] += r.ids
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert {i: tokenizer.decode(np.frombuffer(x, "<u4")[:-1].tolist(), skip_special_tokens=False) for i, x in ids.items()} == texts[4]
