@@ -14,7 +14,7 @@ the stretch of text that all its windows cover:
 Hashes travel in packets, one row for each batch of texts and bucket. A batch
 sends one witness of each context, so a passage found in a third of all
 documents costs its bucket one entry for each batch, not one for each document.
-Texts are shuffled by bucket of doc_id, a bounded share to each group.
+Texts are shuffled by hashed bucket of doc_id, a bounded share to each group.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from hhsurv.session import checkpoint_root
 BUCKET_BYTES = 32 << 20
 #: Stands for a missing doc_id.
 NO_ID = -(1 << 63)
+_XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 _FIELDS = ("doc", "start", "count", "gram", "context")
 _PACKET = "bucket int, closer boolean, " + ", ".join(f"{x} binary" for x in _FIELDS)
@@ -82,11 +83,19 @@ def bucket_count(docs: DataFrame, text: str) -> int:
 
 
 def doc_bucket(doc_id: Column, buckets: int) -> Column:
-    return F.pmod(F.coalesce(doc_id, F.lit(NO_ID)), F.lit(buckets)).cast("int")
+    """Bucket by hash, so that ids with a common stride spread as well as dense ones."""
+    return F.pmod(F.xxhash64(F.coalesce(doc_id, F.lit(NO_ID))), F.lit(buckets)).cast("int")
 
 
 def _doc_bucket_of(docs: np.ndarray, buckets: int) -> np.ndarray:
-    return np.mod(docs.view(np.int64), buckets)
+    """The same as doc_bucket: Spark's xxhash64 of a long, then the modulo."""
+    p1, p2, p3, p4, p5 = map(np.uint64, _XXH64_PRIMES)
+    turn = lambda x, by: x << np.uint64(by) | x >> np.uint64(64 - by)
+    value = np.uint64(42 + 8) + p5 ^ turn(docs.view(np.uint64) * p2, 31) * p1
+    value = turn(value, 27) * p1 + p4
+    value = (value ^ value >> np.uint64(33)) * p2
+    value = (value ^ value >> np.uint64(29)) * p3
+    return np.mod((value ^ value >> np.uint64(32)).view(np.int64), buckets)
 
 
 def _rows(bucket: np.ndarray, closer: bool | None, columns: dict[str, np.ndarray]) -> list[dict]:

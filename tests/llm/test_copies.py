@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hhsurv.llm.copied_bytes import remove_copied_bytes
 from hhsurv.llm.copied_passages import remove_copied_passages
+from hhsurv.llm.repeats import NO_ID, _doc_bucket_of, doc_bucket
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,3 +80,12 @@ def test_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.bucket or "", r.n_removed) for r in got.collect()) == [(0, "", 0), (1, "a", 0), (1, "a", 0), (2, "b", 0)]
     assert remove_copied_bytes(spark.createDataFrame([], schema)).count() == 0
     assert remove_copied_passages(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_ids_with_a_stride_spread_over_the_buckets(spark):
+    ids = [*range(-200_000, 2_000_000, 200), None, (1 << 63) - 1]
+    docs = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    rows = docs.select("doc_id", doc_bucket(F.col("doc_id"), 200).alias("bucket")).collect()
+    found = np.array([r.bucket for r in rows])
+    assert np.bincount(found, minlength=200).max() < 3 * len(ids) / 200
+    assert (_doc_bucket_of(np.array([NO_ID if r.doc_id is None else r.doc_id for r in rows]), 200) == found).all()
