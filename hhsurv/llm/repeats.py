@@ -12,8 +12,10 @@ the stretch of text that all its windows cover:
 3. The windows found to be repeated go back to their documents.
 
 Hashes travel in packets, one row for each batch of texts and bucket. A batch
-sends one witness of each context, so a passage found in a third of all
-documents costs its bucket one entry for each batch, not one for each document.
+sends one witness of each context, so the inside of a passage found in a third of
+all documents costs its bucket one entry for each batch, not one for each document.
+Around the passage's edges every document has a context of its own; there the
+gram's bucket gets an entry for each document and holds them in memory together.
 Texts are shuffled by hashed bucket of doc_id, a bounded share to each group.
 """
 
