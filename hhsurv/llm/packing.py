@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers.pre_tokenizers import ByteLevel
 
-from hhsurv.llm.byte_pairs import WORD_PATTERN
+from hhsurv.llm.vocabularies import vocabulary
 from hhsurv.session import checkpoint_root
 from hhsurv.sources.tables import read_table
 
@@ -24,20 +20,6 @@ from hhsurv.sources.tables import read_table
 GROUP_PIECES = 10_000
 
 
-@lru_cache(maxsize=2)
-def _encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizers file, for the faster library; both give the same ids."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    # the file writes bytes as characters: printable ones as themselves, the others in order from U+0100
-    alphabet = sorted(ByteLevel.alphabet())
-    plain = [ord(c) for c in alphabet if ord(c) < 256]
-    code = dict(zip(alphabet, plain + sorted(set(range(256)) - set(plain)), strict=True))
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(map(code.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-
 def tokenized_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -51,12 +33,12 @@ def tokenized_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(tokenizer)
+        encode = vocabulary(tokenizer).encode
         for whole in batches:
             for low in range(0, len(whole), 500):
                 batch, rows = whole.slice(low, 500), []
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encode(text or ""), end_id], "<u4")
                     cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     rows += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
                 columns = zip(*rows, strict=True)

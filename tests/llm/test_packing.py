@@ -14,6 +14,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def test_pieces_hold_the_tokenizers_ids(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text")
     odd = [None, "", " \n", "a <|endoftext|> b", "word " * 3000, "ü" * 500, "\u0000�", "x\r\n\n  y"]
+    odd += [" " * 2_000_000 + "x", "\n" * 1_500_000, "a" + "\u3000" * 300_000 + "<|endoftext|>"]
     odd += ["z " * 99, "z " * 100]  # with the end mark, one and two pieces of at most 100 tokens at the edge
     docs = docs.union(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     found = defaultdict(list)
@@ -25,7 +26,7 @@ def test_pieces_hold_the_tokenizers_ids(spark, sample_dir):
         assert [p[0] for p in pieces] == list(range(len(pieces)))
         assert all(length == len(ids) for _, _, length, ids in pieces)
         assert [p[1] for p in pieces] == np.cumsum([0, *(p[2] for p in pieces[:-1])]).tolist()
-        assert sum((p[3] for p in pieces), []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert [i for p in pieces for i in p[3]] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert all(p[2] == 100 for p in pieces[1:]) and 0 < pieces[0][2] <= 100
     assert not found
 
