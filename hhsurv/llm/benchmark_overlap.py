@@ -7,10 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hhsurv.session import checkpoint_root
 from hhsurv.sources.tables import read_table
 
 #: Words of a passage that counts as copied.
 WIDTH = 10
+#: Ids of documents that may be sent to every task, some ten megabytes.
+BROADCAST_IDS = 500_000
 #: Runs of ASCII letters and digits and of all other characters from U+0080 on.
 _WORD = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -112,7 +115,10 @@ def benchmark_overlap(
     folded = F.transform(_words(F.col("text")), lambda w: F.xxhash64(F.lower(w)))
     wanted = _fingerprints(tests.select("text"), folded, item_widths).select("print").distinct()
     met = _fingerprints(source, folded, widths).select("id", "print").join(wanted, "print", "left_semi").select(F.col("id").alias("met")).distinct()
-    suspects = source.join(met, F.col("id").eqNullSafe(F.col("met")), "left_semi").distinct()
+    checkpoint_root(docs.sparkSession)
+    met = met.checkpoint()
+    few = met.count() <= BROADCAST_IDS  # then the texts needn't be shuffled to find them
+    suspects = source.join(F.broadcast(met) if few else met, F.col("id").eqNullSafe(F.col("met")), "left_semi").distinct()
 
     marks = _placed_fingerprints(suspects.withColumn("version", F.xxhash64("text")), widths)
     item_marks = _placed_fingerprints(tests, item_widths).select("print", "width", "item", F.col("around").alias("item_around")).distinct()

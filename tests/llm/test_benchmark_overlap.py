@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from hhsurv.llm import benchmark_overlap as overlap
 from hhsurv.llm.benchmark_overlap import benchmark_overlap, benchmark_overlap_report
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -53,8 +54,9 @@ def made_up(seed, short):
     return docs, [*items, (90, None), (91, "--"), (None, items[2][1]), (5, items[6][1]), items[7]]
 
 
-def test_hits_match_direct_comparison(spark):
-    for seed, short in ((1, []), (2, [1, 2, 3, 9, 9, 4])):
+def test_hits_match_direct_comparison(spark, monkeypatch):
+    for seed, short, broadcast in ((1, [], 500_000), (2, [1, 2, 3, 9, 9, 4], 0)):
+        monkeypatch.setattr(overlap, "BROADCAST_IDS", broadcast)
         docs, items = made_up(seed, short)
         table = spark.createDataFrame([(*d, 1, "x") for d in docs], "doc_id long, text string, n_hit int, print string").repartition(3)
         got = benchmark_overlap(table, spark.createDataFrame(items, "item_id long, text string"))
