@@ -20,7 +20,7 @@ from hhsurv.session import checkpoint_root
 from hhsurv.sources.tables import read_table
 
 #: Bytes of text whose records make one run, runs merged by one task, and parts that the ids of the second vocabulary fall into.
-RUN_BYTES, MERGED_RUNS, PARTS = 4 << 20, 250, 64
+RUN_BYTES, MERGED_RUNS, PARTS = 2 << 20, 250, 64
 _A_BITS = 32
 
 
@@ -49,14 +49,14 @@ class _Aligner:
         self._shift = 2 * len(self._a.tokens)
         self._written = [f"{i}{end}" for v, mark in ((self._a, "|"), (self._b, ";")) for i in range(len(v.tokens)) for end in (",", mark)]
 
-    def _ids(self, text: str | None) -> tuple[list[int], list[int]]:
+    def _ids(self, text: str | None) -> list[np.ndarray]:
         if text:
             whole = " " + text
             a, b = self._a.encode(whole, special=False), self._b.encode(text)
             data = whole.encode()
             if b"".join(map(self._a.tokens.__getitem__, a)) == data == b"".join(map(self._b.tokens.__getitem__, b)):
-                return a, b
-        return [], []
+                return [np.array(x, np.int32) for x in (a, b)]
+        return [np.zeros(0, np.int32)] * 2
 
     def run(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], bytes]:
         """Tokens of either side and links of each text, its groups as text, and the records of all links.
@@ -66,7 +66,7 @@ class _Aligner:
         """
         coded = [self._ids(t) for t in texts]
         counts = np.array([[len(a), len(b)] for a, b in coded], np.int64).reshape(-1, 2).T
-        ids = [np.fromiter((i for pair in coded for i in pair[side]), np.int64, counts[side].sum()) for side in (0, 1)]
+        ids = [np.concatenate([pair[side] for pair in coded]).astype(np.int64) for side in (0, 1)]
         ends = [np.cumsum(size[i]) for size, i in zip(self._sizes, ids, strict=True)]
         cut = [np.zeros(1 + (ends[0][-1] if len(ends[0]) else 0), bool) for _ in ends]
         for marks, end in zip(cut, ends, strict=True):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import sentencepiece
 import tiktoken
@@ -31,13 +31,18 @@ class ByteLevelVocabulary:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(map(code.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self._fast = tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self._whole = Tokenizer.from_file(path)
-        self._whole.no_truncation()
-        self._whole.no_padding()
+        self._path = path
         self.tokens = [b""] * (1 + max([*ranks.values(), *special.values()]))
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self.tokens[i] = token
 
+    @cached_property
+    def _whole(self) -> Tokenizer:
+        whole = Tokenizer.from_file(self._path)
+        whole.no_truncation()
+        whole.no_padding()
+        return whole
+
     def encode(self, text: str, special: bool = True) -> list[int]:
         """Ids of a text, without special tokens around it; unless `special`, their strings inside it are plain text."""
         if len(text) <= FAST_CHARS:
