@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hhsurv.operators import concordance as concordance_module
 from hhsurv.operators.concordance import concordance
 from hhsurv.operators.cox import CoxModel
 from hhsurv.operators.quantiles import exact_medians, exact_quantiles
@@ -142,7 +143,9 @@ def _brute_concordance(t, e, s):
     return c, math.sqrt((u ** 2).sum()), conc, disc, tied
 
 
-def test_concordance_matches_pair_enumeration(spark):
+@pytest.mark.parametrize("block", [250_000, 60])
+def test_concordance_matches_pair_enumeration(spark, monkeypatch, block):
+    monkeypatch.setattr(concordance_module, "BLOCK_CELLS", block)
     rng = np.random.default_rng(5)
     n = 300
     t = rng.integers(0, 6, n)
