@@ -85,5 +85,5 @@ def top_coded(c: str | Column, cap: int) -> Column:
 
 
 def first_known(*columns: str | Column) -> Column:
-    """The first non-missing value; floating NaN counts as missing."""
+    """The first value that isn't null."""
     return F.coalesce(*[col_(c) for c in columns])

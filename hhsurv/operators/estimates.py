@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .relational import null_safe_left_join
+
 
 def weighted_rates(
     rows: DataFrame, outcomes: Sequence[str], domains: Sequence[str], unit: str, weight: str
 ) -> DataFrame:
     """Totals and rates of 0/1 outcomes over everyone ('country', 'all') and per level of each domain.
 
-    A row counts for an outcome that it has a value for. The error is that of a
+    A row counts for an outcome that it has a value for. Rows without a level form one of their own (null). The error is that of a
     ratio under sampling of whole units without strata; it is null with one unit.
     """
     key = ["outcome", "domain", "level"]
@@ -43,11 +45,11 @@ def weighted_rates(
     ).withColumn("rate", F.try_divide("whole_total", "whole_population"))
     units = per_unit.where("domain = 'country'").groupBy("outcome").agg(F.count(F.lit(1)).alias("units"))
     residual = F.try_divide(F.col("total") - F.col("rate") * F.col("population"), F.col("whole_population"))
-    spread = per_unit.join(whole.select(*key, "rate", "whole_population"), key).groupBy(*key).agg(
+    spread = null_safe_left_join(per_unit, whole.select(*key, "rate", "whole_population"), key).groupBy(*key).agg(
         F.sum(residual * residual).alias("squares")
     )
     correction = F.try_divide(F.col("units"), F.col("units") - 1)
-    return whole.join(spread, key).join(units, "outcome").select(
+    return null_safe_left_join(whole, spread, key).join(units, "outcome").select(
         *key, "n_rows", F.col("whole_population").alias("population"), F.col("whole_total").alias("total"), "rate",
         F.sqrt(correction * F.col("squares")).alias("std_err"),
     )

@@ -2,9 +2,9 @@
 
 Values of all requested columns are stacked and counted per (column,
 distinct value) with a map-side partial aggregate. The counts are
-range-partitioned by (column, value) and checkpointed; one pass collects
-each partition's smallest value and row count per column, and a second pass
-returns only the values at the requested ranks. Several columns cost one
+range-partitioned by (column, value) and checkpointed. The row counts of each
+column and partition tell which ranks a partition holds; a second pass reads it
+batch by batch and returns only the values at the requested ranks. Several columns cost one
 scan and two small passes in total.
 """
 
@@ -36,52 +36,31 @@ def _stacked_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def values_at_ranks(df: DataFrame, ranks: Mapping[str, Sequence[int]]) -> dict[str, dict[int, float]]:
     """Per column, the non-missing values at 0-based ranks in ascending order."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     columns = list(ranks)
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = (
-        _stacked_counts(df, columns)
-        .repartitionByRange(parts, "name", "v")
-        .sortWithinPartitions("name", "v")
-        .checkpoint(eager=True)
-    )
-
-    def summary(it):
-        frames = [pdf for pdf in it if len(pdf)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        g = pdf.groupby("name").agg(first=("v", "min"), n=("c", "sum")).reset_index()
-        yield g[["name", "first", "n"]]
-
-    blocks = ranged.mapInPandas(summary, "name string, first double, n long").collect()
-    starts: dict[tuple[str, float], int] = {}
-    for name in columns:
-        running = 0
-        for b in sorted((b for b in blocks if b.name == name), key=lambda b: b.first):
-            starts[(name, b.first)] = running
-            running += b.n
-    wanted = {c: sorted(set(int(r) for r in rs)) for c, rs in ranks.items()}
+    part = "part"
+    ranged = _stacked_counts(df, columns).repartitionByRange("name", "v").sortWithinPartitions("name", "v")
+    ranged = ranged.withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+
+    # rows of each column before each partition; partitions and columns are few
+    sizes = ranged.groupBy("name", part).agg(F.sum("c").alias("n")).orderBy("name", part).collect()
+    starts: dict[tuple[str, int], int] = {}
+    running = dict.fromkeys(columns, 0)
+    for r in sizes:
+        starts[r.name, r.part] = running[r.name]
+        running[r.name] += r.n
+    wanted = {c: sorted({int(r) for r in rs}) for c, rs in ranks.items()}
 
     def pick(it):
-        frames = [pdf for pdf in it if len(pdf)]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        out_n, out_r, out_v = [], [], []
-        for name, grp in pdf.groupby("name"):
-            grp = grp.sort_values("v")
-            base = starts[(name, grp["v"].iloc[0])]
-            ends = base + grp["c"].cumsum().to_numpy()
-            values = grp["v"].to_numpy()
-            for r in wanted.get(name, []):
-                if base <= r < ends[-1]:
-                    out_n.append(name)
-                    out_r.append(r)
-                    out_v.append(float(values[int((ends <= r).sum())]))
-        if out_r:
-            yield pd.DataFrame({"name": out_n, "rank": out_r, "value": out_v})
+        passed = dict(starts)
+        for pdf in it:
+            for (name, number), grp in pdf.groupby(["name", part]):
+                ends = passed[name, number] + grp["c"].cumsum().to_numpy()
+                here = [r for r in wanted[name] if passed[name, number] <= r < ends[-1]]
+                if here:
+                    found = grp["v"].to_numpy()[ends.searchsorted(here, side="right")]
+                    yield pd.DataFrame({"name": name, "rank": here, "value": found})
+                passed[name, number] = ends[-1]
 
     schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("rank", T.LongType()),
                            T.StructField("value", T.DoubleType())])

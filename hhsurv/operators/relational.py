@@ -11,12 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..session import checkpoint_root
 
@@ -53,22 +49,13 @@ def spread_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spr
     return null_safe_left_join(salted, null_safe_left_join(parts, right, keys), [*keys, salt]).drop(salt)
 
 
-def _tag_partition(schema: pa.Schema):
-    def tag(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        start = 0
-        for batch in batches:
-            n = batch.num_rows
-            cols = list(batch.columns) + [
-                pa.array(np.full(n, pid, dtype=np.int32)),
-                pa.array(np.arange(start, start + n, dtype=np.int64)),
-            ]
-            start += n
-            yield pa.RecordBatch.from_arrays(cols, schema=schema)
-
-    return tag
+def with_place(df: DataFrame, part: str, place: str) -> DataFrame:
+    """Each row's partition and its place there (from 0), fixed by a checkpoint that holds both."""
+    checkpoint_root(df.sparkSession)
+    at, low_bits = "__at", 33
+    placed = df.withColumn(at, F.monotonically_increasing_id()).checkpoint(eager=True)
+    number = F.shiftright(at, low_bits)
+    return placed.withColumns({part: number.cast("int"), place: F.col(at) - F.shiftleft(number, low_bits)}).drop(at)
 
 
 def positions_within_groups(
@@ -87,23 +74,16 @@ def positions_within_groups(
     partitions. Each partition numbers its rows locally; a small table of
     (partition, group) counts gives every group its offset in each partition.
     Rows equal on all ordering values take consecutive positions in either
-    order unless `tiebreak` columns separate them. The tagged rows are checkpointed so that both uses see the same
-    partitioning, even if executors are lost. Group keys must not be null.
+    order unless `tiebreak` columns separate them. The sorted rows are checkpointed so that both uses see the same
+    partitioning, even if executors are lost. Rows whose key is missing, wholly or in part, form groups like any other.
     """
-    checkpoint_root(df.sparkSession)
     copy, pid, local = "__copy", "__pid", "__local"
     # Ties on the ordering values are broken by the `tiebreak` columns
     # (ascending, missing first), so distinct rows get reproducible positions;
     # the random key only separates exact copies, so many copies still split.
     ties = [F.col(c).asc_nulls_first() for c in (tiebreak or [])]
     keyed = df.withColumn(copy, F.rand(seed))
-    ordered = keyed.orderBy(*[F.col(c) for c in group_cols], *order_by, *ties, F.col(copy))
-    out_struct = T.StructType(
-        list(ordered.schema.fields)
-        + [T.StructField(pid, T.IntegerType(), False), T.StructField(local, T.LongType(), False)]
-    )
-    tagged = ordered.mapInArrow(_tag_partition(to_arrow_schema(out_struct)), out_struct)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = with_place(keyed.orderBy(*[F.col(c) for c in group_cols], *order_by, *ties, F.col(copy)), pid, local)
 
     per_part = tagged.groupBy(pid, *group_cols).agg(
         F.min(local).alias("__first"), F.count(F.lit(1)).alias("__n")
@@ -111,7 +91,7 @@ def positions_within_groups(
     # A group spans at most as many rows here as there are sorted partitions.
     earlier = Window.partitionBy(*group_cols).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     per_part = per_part.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
-    numbered = tagged.join(per_part, [pid, *group_cols], "inner").withColumn(
+    numbered = null_safe_left_join(tagged, per_part, [pid, *group_cols]).withColumn(
         name, (F.col("__before") + F.col(local) - F.col("__first") + 1).cast("int")
     )
     return numbered.select(*df.columns, name)
@@ -144,17 +124,28 @@ def with_row_index(df: DataFrame, name: str) -> DataFrame:
 
     Each row's partition and its place there are written with the row to a
     checkpoint, so the numbers stay the same however the result is partitioned
-    later. A row's number is its place plus the sizes of the earlier partitions
-    (one count per partition reaches the driver).
+    later. A row's number is its place plus the sizes of the earlier partitions,
+    which come from a table with one row for each partition.
     """
-    checkpoint_root(df.sparkSession)
-    at, part = "__at", "__part"
-    placed = df.withColumn(at, F.monotonically_increasing_id()).checkpoint(eager=True)
-    placed = placed.withColumn(part, F.shiftright(at, 33).cast("int"))
-    sizes = {r[part]: r["n"] for r in placed.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect()}
-    starts, running = [], 0
-    for number in range(max(sizes, default=0) + 1):
-        starts.append(F.lit(running).cast("long"))
-        running += sizes.get(number, 0)
-    place = F.col(at) - F.shiftleft(F.col(part).cast("long"), 33)
-    return placed.withColumn(name, F.array(*starts)[F.col(part)] + place + 1).drop(at, part)
+    part, place = "__part", "__place"
+    placed = with_place(df, part, place)
+    sizes = placed.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(part, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
+    return placed.join(F.broadcast(starts), part).select(*df.columns, (F.col("__start") + F.col(place) + 1).alias(name))
+
+
+def attach_small(rows: DataFrame, table: DataFrame, key: str, most: int = 20_000) -> DataFrame:
+    """Left join with a table of one row per key, without shuffling the rows by that key.
+
+    A table of at most `most` rows is broadcast. A larger one is repeated SALTS times, and
+    each key's rows meet it in as many parts, so that a key with very many rows is split.
+    """
+    checkpoint_root(rows.sparkSession)
+    table = table.checkpoint()
+    if table.count() <= most:
+        return rows.join(F.broadcast(table), key, "left")
+    salt = "__salt"
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    return salted.join(copies, [key, salt], "left").drop(salt)

@@ -7,7 +7,7 @@ same way. Lines are classified as accepted (typed row), rejected (kept in a
 quarantine with a reason) or skipped (blank lines and repeated headers).
 
 The work is one pass over the lines joined to a one-row-per-file header
-table.
+table, which goes to the lines, so that a very large file is parsed by many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.relational import attach_small
 from .tables import DWELLING_SCHEMA, PERSON_SCHEMA
 
 # Header names that denote the schooling column: its delivered spelling and
@@ -108,7 +109,7 @@ def classify_lines(
     """
     data = lines.filter(F.col("file_name").startswith(layout.prefix) & (F.col("line_no") > 1))
     data = data.select("file_name", "line_no", "line", without_cr(F.col("line")).alias("__text"))
-    joined = data.join(headers, "file_name", "left")
+    joined = attach_small(data, headers, "file_name")
     # Staged projections: the split line, then the raw field of each column,
     # then typed values, so no intermediate is evaluated more than once.
     keep = ["file_name", "line_no", "line", "__text", "header_text", "header_ok", "n_header_fields"]
@@ -228,7 +229,7 @@ def read_lines(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
     )
     first = lines.where("opens").groupBy("file_name").agg(F.min("at").alias("first"))
     number = F.when(F.col("at") == F.col("first"), 1).otherwise(F.col("at") + 2)
-    return lines.join(first, "file_name").select("file_name", number.cast("long").alias("line_no"), "line")
+    return attach_small(lines, first, "file_name").select("file_name", number.cast("long").alias("line_no"), "line")
 
 
 def scan_delimited(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from hhsurv.operators import concordance as concordance_module
 from hhsurv.operators.concordance import concordance
 from hhsurv.operators.cox import CoxModel
+from hhsurv.operators.estimates import weighted_rates
 from hhsurv.operators.quantiles import exact_medians, exact_quantiles
 from hhsurv.operators.regression import loess_curves, ols_moments, ols_summary
-from hhsurv.operators.relational import SALTS, positions_within_groups, repeated_keys, spread_left_join, with_row_index
+from hhsurv.operators.relational import SALTS, attach_small, positions_within_groups, repeated_keys, spread_left_join, with_row_index
 
 
 def test_positions_split_a_hot_group_and_number_copies(spark):
@@ -255,3 +256,25 @@ def test_concordance_with_very_many_times(spark):
     later = np.array([(order[i + 1 :] > order[i]).sum() for i in range(n)])
     assert (got["n_concordant"], got["n_tied"]) == (later.sum(), 0)
     assert got["n_concordant"] + got["n_discordant"] == n * (n - 1) // 2
+
+
+def test_positions_with_missing_keys(spark):
+    rows = [(1, None, 7), (1, None, 9), (None, None, 8), (1, 2, 5)]
+    got = positions_within_groups(spark.createDataFrame(rows, "g long, h long, age int"), ["g", "h"], [F.col("age").desc()], "pos")
+    assert {(r.g, r.h, r.age): r.pos for r in got.collect()} == {(1, None, 9): 1, (1, None, 7): 2, (None, None, 8): 1, (1, 2, 5): 1}
+
+
+@pytest.mark.parametrize("most", [20_000, 1])
+def test_attach_small_keeps_every_row_and_splits_a_hot_key(spark, most):
+    rows = spark.createDataFrame([("hot", i) for i in range(3000)] + [("b", 1), ("none", 2), (None, 3)], "k string, i int")
+    table = spark.createDataFrame([("hot", 10), ("b", 20)], "k string, v int")
+    got = attach_small(rows, table, "k", most)
+    assert got.columns == ["k", "i", "v"]
+    assert sorted((r.k or "", r.v or 0) for r in got.collect()) == [("", 0), ("b", 20), *[("hot", 10)] * 3000, ("none", 0)]
+
+
+def test_weighted_rates_keep_rows_without_a_level(spark):
+    rows = [(1, "a", 1, 2.0), (2, "a", 0, 2.0), (2, None, 1, 4.0), (3, None, 0, 4.0)]
+    table = spark.createDataFrame(rows, "unit long, area string, out int, w double")
+    got = {(r.domain, r.level): (r.n_rows, r.population, r.rate) for r in weighted_rates(table, ["out"], ["area"], "unit", "w").collect()}
+    assert got == {("country", "all"): (4, 12.0, 0.5), ("area", "a"): (2, 4.0, 0.5), ("area", None): (2, 8.0, 0.5)}
