@@ -130,6 +130,7 @@ def _colliding(threshold: int):
 
 def _confirmed(size: int, percent: int):
     def confirm(cluster: pa.Table) -> pa.Table:
+        cluster = cluster.sort_by("id")  # so that groups are named by their smallest id
         ids = cluster["id"].to_numpy()
         sets = [s for run in texts(cluster["text"]) for s in shingle_sets(run, size)]
         number = np.array([len(s) for s in sets])
@@ -166,6 +167,35 @@ def _block_pairs(members: DataFrame, size: Column, block: int) -> DataFrame:
     )
 
 
+def _confirmed_links(held: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within clusters, by full shingle sets: for each group in a block one link a member.
+
+    members has id, component (the cluster's smallest id) and size. Large clusters
+    are dealt to blocks, each of which also gets the cluster's first document. What links
+    to it is one group in all blocks, so only the rest has to meet the members
+    of other blocks. That way copies grow with the cluster, not with its square,
+    unless a cluster falls into many groups.
+    """
+    confirm = _confirmed(size, percent)
+    hashed = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    placed = members.select("id", "component", F.ceil(F.col("size") / CLUSTER_BLOCK).cast("int").alias("blocks")).withColumn("own", hashed("blocks"))
+    places = F.when(F.col("id") == F.col("component"), every("blocks")).otherwise(F.array("own"))
+    first = held.join(placed.select("id", "component", F.explode(places).alias("block")), "id")
+    links = first.groupBy("component", "block").applyInArrow(confirm, "a long, b long").checkpoint()
+
+    large = placed.where("blocks > 1")
+    met = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    rest = large.where("id != component").join(met, ["id", "component"], "left_anti").checkpoint()
+    if rest.isEmpty():
+        return links
+    parts = rest.groupBy("component").agg(F.ceil(F.count("*") / CLUSTER_BLOCK).cast("int").alias("parts"))
+    others = large.join(parts, "component").select("id", "component", "own", F.explode(every("parts")).alias("part"))
+    rest = rest.join(parts, "component").select("id", "component", F.explode(every("blocks")).alias("own"), hashed("parts").alias("part"))
+    pairs = held.join(others.union(rest).distinct(), "id")
+    return links.union(pairs.groupBy("component", "own", "part").applyInArrow(confirm, "a long, b long"))
+
+
 def _candidates(distinct: DataFrame, threshold: int) -> DataFrame:
     """Links between documents that agree in enough coordinates: for each group one link a member."""
     pairs = distinct.select("id", F.explode("signature").alias("pair"))
@@ -213,13 +243,7 @@ def near_duplicate_groups(
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     members = clusters.join(sizes, "component").withColumnRenamed("node", "id")
     held = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    links = (
-        _block_pairs(held.join(members, "id"), F.col("size"), CLUSTER_BLOCK)
-        .drop("size")
-        .groupBy("component", "x", "y")
-        .applyInArrow(_confirmed(shingle, percent), "a long, b long")
-    )
-    groups = connected_components(links).withColumnRenamed("node", "first_id")
+    groups = connected_components(_confirmed_links(held, members, shingle, percent)).withColumnRenamed("node", "first_id")
     named = copies.drop("signature").join(groups, "first_id", "left").select(*key, F.coalesce("component", "first_id").alias("group"))
     own = F.when(F.col("n_shingles") > 0, F.col("group"))
     return (

@@ -9,6 +9,8 @@ line in a third of all documents costs its shard one entry for each bucket.
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,8 @@ from hhsurv.llm.repeats import NO_ID, bucket_count, doc_bucket, pack, unpack
 from hhsurv.llm.spans import SPACE_BYTES, mix
 from hhsurv.sources.tables import read_table
 
+#: A shard's arrays cover as many distinct lines as this many buckets of documents hold.
+SHARD_BUCKETS = 8
 _SPACE = SPACE_BYTES.decode()
 _NUMBERS = ("keys", "documents", "keeper")
 _PACKET = "shard int, bucket int, keys binary, documents binary, keeper binary"
@@ -88,12 +92,14 @@ def _ask(shards: int, shortest: int, id_column: str, text_column: str):
         held, owner = held[order], owner[order]
         last = np.flatnonzero(np.append(held[1:] != held[:-1], True)[: len(held)])
         keys, keeper, documents = held[last], owner[last], np.diff(np.append(-1, last))
-        shard = (keys >> np.uint64(20)) % np.uint64(shards)
-        packets = []
-        for s in np.unique(shard):
-            part = shard == s
-            numbers = (keys[part], documents[part].astype(np.uint64), keeper[part].view(np.uint64))
-            packets.append({"shard": int(s), "bucket": group["bucket"][0].as_py()} | dict(zip(_NUMBERS, map(pack, numbers), strict=True)))
+        shard = ((keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        held_shards, starts = np.unique(shard[order], return_index=True)
+        numbers = (x[order] for x in (keys, documents.astype(np.uint64), keeper.view(np.uint64)))
+        parts = (map(pack, np.split(x, starts[1:])) for x in numbers)
+        bucket = group["bucket"][0].as_py()
+        # without keys there is one empty part, and no shard for it
+        packets = [{"shard": s, "bucket": bucket} | dict(zip(_NUMBERS, part, strict=True)) for s, *part in zip(held_shards.tolist(), *parts, strict=False)]
         return pa.Table.from_pylist(packets, schema=_PACKET_ARROW)
 
     return ask
@@ -162,7 +168,7 @@ def drop_common_lines(
     held = docs.select(doc_bucket(F.col(id_column).cast("long"), buckets).alias("bucket"), F.struct("*").alias("row"))
     replies = (
         held.groupBy("bucket")
-        .applyInArrow(_ask(buckets, shortest, id_column, text_column), _PACKET)
+        .applyInArrow(_ask(ceil(buckets / SHARD_BUCKETS), shortest, id_column, text_column), _PACKET)
         .groupBy("shard")
         .applyInArrow(_answer(fewest), _PACKET)
     )
