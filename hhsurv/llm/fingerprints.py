@@ -11,21 +11,31 @@ from hhsurv.sources.tables import read_table
 
 #: An anchor is a run of five words, 24 bits of its hash.
 ANCHOR_WORDS, ANCHOR_BITS = 5, 24
+#: Longer words, as in scripts without spaces, count as one word for each character.
+LONGEST_WORD = 24
 _NO_ID = -(1 << 63)
 
 
+def _units(text: Column) -> Column:
+    """Hashes of a text's words, very long ones character by character."""
+    split = F.transform(words_of(text), lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w)))
+    long = F.coalesce(text.rlike(f"[^\\x20\\x09-\\x0D]{{{LONGEST_WORD + 1}}}"), F.lit(False))
+    return F.transform(F.when(long, F.flatten(split)).otherwise(words_of(text)), lambda w: F.xxhash64(w))
+
+
 def with_anchors(docs: DataFrame, text_column: str = "text", result: str = "anchors") -> DataFrame:
     """Add a text's anchors in order (array of int), each distinct one once.
 
     A run of five words holds four word pairs. It is an anchor if its least pair
     by hash is the first or the last. That depends on the run alone, so an edit
     changes only anchors that it touches, and what two texts share keeps the same
-    anchors in the same order. A text of one to four words has a single anchor,
+    anchors in the same order. A word of more than LONGEST_WORD characters counts as that many words, so that texts
+    without spaces have anchors throughout. A text of one to four words has a single anchor,
     one without words, or null, has none. A column with the result's name is replaced.
     """
     step = lambda name: f"_{result}_{name}"
     cut = lambda value: value.bitwiseAND(F.lit((1 << ANCHOR_BITS) - 1)).cast("int")
-    words = docs.withColumn(step("words"), F.transform(words_of(F.col(text_column)), lambda w: F.xxhash64(w)))
+    words = docs.withColumn(step("words"), _units(F.col(text_column)))
     pairs = words.withColumn(step("pairs"), F.zip_with(*shifted(F.col(step("words")), 2), lambda a, b: F.xxhash64(a, b)))
     runs = F.arrays_zip(*(p.alias(c) for p, c in zip(shifted(F.col(step("pairs")), ANCHOR_WORDS - 1), "abcd", strict=True)))
     edged = F.filter(runs, lambda r: F.least(r["a"], r["d"]) <= F.least(r["b"], r["c"]))

@@ -1,10 +1,52 @@
 """Fingerprints and the pairing of each document with its next one."""
 
 import hashlib
+import re
+import struct
 
+import numpy as np
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
-from hhsurv.llm.fingerprints import fingerprint_report
+from hhsurv.llm.fingerprints import fingerprint_report, likeness, with_anchors
+
+
+def hashed(*parts):
+    """Spark's xxhash64 of strings and whole numbers."""
+    seed = 42
+    for part in parts:
+        seed = xxhash.xxh64_intdigest(part.encode() if isinstance(part, str) else struct.pack("<Q", part), seed)
+    return seed
+
+
+def brute_anchors(text):
+    """Runs of five words whose least neighbouring pair, as a signed hash, is at an end."""
+    signed = lambda h: h - (1 << 64) if h >> 63 else h
+    low = lambda h: h & 0xFFFFFF
+    words = [u for w in re.findall(r"[^\x20\x09-\x0D]+", text or "") for u in (w if len(w) > 24 else [w])]
+    words = [hashed(w) for w in words]
+    if len(words) < 5:
+        return [low(hashed(*words))] if words else []
+    pairs = [hashed(a, b) for a, b in zip(words, words[1:], strict=False)]
+    runs = [pairs[i : i + 4] for i in range(len(pairs) - 3)]
+    chosen = [r for r in runs if min(signed(r[0]), signed(r[3])) <= min(signed(r[1]), signed(r[2]))]
+    return list(dict.fromkeys(low(hashed(*r)) for r in chosen))
+
+
+def test_anchors_match_a_walk_through_the_text(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.choice(list("abcdefgé"), n)) for n in range(40)]
+    texts += [None, "two words", "".join(rng.choice(list("日本語のテキスト🇫"), 60)), "short " + "y" * 24 + " " + "z1" * 13, "far " * 50_000 + "x" * 1000]
+    got = with_anchors(spark.createDataFrame(list(enumerate(texts)), "i int, text string")).orderBy("i").collect()
+    assert [r.anchors for r in got] == [brute_anchors(t) for t in texts]
+
+
+def test_texts_without_spaces_stay_alike_after_an_edit(spark):
+    text = "".join(np.random.default_rng(9).choice(list("あいうえおかきくけこさしすせそ"), 300))
+    both = spark.createDataFrame([(text, text[:150] + text[151:])], "a string, b string")
+    found = with_anchors(with_anchors(both, "a", "x"), "b", "y").select(likeness(F.col("x"), F.col("y"))).first()[0]
+    assert 0.9 < found < 1
 
 
 def report(spark, tmp_path, rows):
