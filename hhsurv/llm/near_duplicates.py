@@ -33,6 +33,9 @@ MISS = 1e-7
 #: Members of one block of a posting list, and documents of one block of a cluster.
 POSTING_BLOCK, CLUSTER_BLOCK = 1024, 512
 
+#: Places of documents in clusters that may be sent to every task, some ten megabytes.
+BROADCAST_PLACES = 500_000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHIFTS = np.arange(COORDINATES, dtype=np.uint64) * _STEP
 _FACTORS = mix(_SHIFTS + _STEP) | np.uint64(1)
@@ -167,6 +170,12 @@ def _block_pairs(members: DataFrame, size: Column, block: int) -> DataFrame:
     )
 
 
+def _with_texts(held: DataFrame, places: DataFrame) -> DataFrame:
+    """The texts of the given documents; unless these are very many, other texts aren't shuffled."""
+    places = places.checkpoint()
+    return held.join(F.broadcast(places) if places.count() <= BROADCAST_PLACES else places, "id")
+
+
 def _confirmed_links(held: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within clusters, by full shingle sets: for each group in a block one link a member.
 
@@ -181,8 +190,8 @@ def _confirmed_links(held: DataFrame, members: DataFrame, size: int, percent: in
     every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
     placed = members.select("id", "component", F.ceil(F.col("size") / CLUSTER_BLOCK).cast("int").alias("blocks")).withColumn("own", hashed("blocks"))
     places = F.when(F.col("id") == F.col("component"), every("blocks")).otherwise(F.array("own"))
-    first = held.join(placed.select("id", "component", F.explode(places).alias("block")), "id")
-    links = first.groupBy("component", "block").applyInArrow(confirm, "a long, b long").checkpoint()
+    first = placed.select("id", "component", F.explode(places).alias("block"))
+    links = _with_texts(held, first).groupBy("component", "block").applyInArrow(confirm, "a long, b long").checkpoint()
 
     large = placed.where("blocks > 1")
     met = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
@@ -192,7 +201,7 @@ def _confirmed_links(held: DataFrame, members: DataFrame, size: int, percent: in
     parts = rest.groupBy("component").agg(F.ceil(F.count("*") / CLUSTER_BLOCK).cast("int").alias("parts"))
     others = large.join(parts, "component").select("id", "component", "own", F.explode(every("parts")).alias("part"))
     rest = rest.join(parts, "component").select("id", "component", F.explode(every("blocks")).alias("own"), hashed("parts").alias("part"))
-    pairs = held.join(others.union(rest).distinct(), "id")
+    pairs = _with_texts(held, others.union(rest).distinct())
     return links.union(pairs.groupBy("component", "own", "part").applyInArrow(confirm, "a long, b long"))
 
 

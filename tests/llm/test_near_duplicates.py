@@ -56,6 +56,7 @@ def corpus():
 def test_groups_match_all_pairs(spark, monkeypatch, size, percent, block):
     monkeypatch.setattr(near_duplicates, "CLUSTER_BLOCK", block)
     monkeypatch.setattr(near_duplicates, "POSTING_BLOCK", block)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_PLACES", 1000 if percent == 85 else 0)
     rows = corpus()
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), size, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_groups(rows, size, percent)
