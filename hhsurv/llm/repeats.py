@@ -14,8 +14,10 @@ the stretch of text that all its windows cover:
 Hashes travel in packets, one row for each batch of texts and bucket. A batch
 sends one witness of each context, so the inside of a passage found in a third of
 all documents costs its bucket one entry for each batch, not one for each document.
-Around the passage's edges every document has a context of its own; there the
-gram's bucket gets an entry for each document and holds them in memory together.
+Around the passage's edges every document has a context of its own. A batch that
+sees several contexts of a gram knows that they need a closer look, so it sends
+the gram's bucket only the two of smallest and largest hash, which tell other
+batches' anchors the same. No gram costs its bucket more than two entries a batch.
 Texts are shuffled by hashed bucket of doc_id, a bounded share to each group.
 """
 
@@ -137,13 +139,19 @@ def _repeated(context: np.ndarray, keep_first: bool) -> np.ndarray:
 
 
 def _send(entries: dict[str, np.ndarray], buckets: int, keep_first: bool) -> pa.Table:
-    """Packets of one batch: a witness of each context to its gram's bucket, what is settled to its document's."""
-    entries, _, context = _classes(entries)
-    settled = _repeated(context, keep_first)
-    done = {x: entries[x][settled] for x in ("doc", "start", "count")}
-    open_ = {x: values[context] for x, values in entries.items()}
-    rows = _rows(_doc_bucket_of(done["doc"], buckets), False, done)
-    rows += _rows((open_["gram"] >> np.uint64(16)) % np.uint64(buckets), None, open_)
+    """Packets of one batch: for each gram witnesses of its first and last context to the gram's bucket.
+
+    What is settled goes to its document's bucket, as do witnesses of the contexts
+    between, whose windows have to be compared one by one.
+    """
+    entries, gram, context = _classes(entries)
+    witness = {x: values[context] for x, values in entries.items()}
+    first = gram[context]
+    outer = first | np.append(first[1:], True)[: len(first)]
+    rows = _rows((witness["gram"][outer] >> np.uint64(16)) % np.uint64(buckets), None, {x: v[outer] for x, v in witness.items()})
+    for closer, source, chosen in ((False, entries, _repeated(context, keep_first)), (True, witness, ~outer)):
+        part = {x: source[x][chosen] for x in ("doc", "start", "count")}
+        rows += _rows(_doc_bucket_of(part["doc"], buckets), closer, part)
     return _table(rows)
 
 
