@@ -33,7 +33,7 @@ from ..functions.columns import (
     lenient_int,
     sentinel_to_null,
 )
-from ..operators.relational import positions_within_groups, spread_left_join
+from ..operators.relational import null_safe_left_join, positions_within_groups, spread_left_join
 from ..sources.tables import HOUSEHOLD_KEY
 
 # Home-language codes of the study and their labels, in code order.
@@ -198,6 +198,11 @@ def with_twin_flag(children: DataFrame) -> DataFrame:
     )
 
 
+def roster_attributes(recoded: DataFrame) -> DataFrame:
+    """What a parent passes on, once for each roster line and distinct combination of values."""
+    return recoded.select(*HOUSEHOLD_KEY, "survey_line", *PARENT_ATTRIBUTES).distinct()
+
+
 def parent_table(recoded: DataFrame, role: str) -> DataFrame:
     """One row per referenced parent and distinct attribute combination, prefixed by role.
 
@@ -210,37 +215,41 @@ def parent_table(recoded: DataFrame, role: str) -> DataFrame:
     are shuffled; the join then yields each (pointer, attributes) row once.
     """
     line = f"line_{role}"
-    refs = (
-        recoded.filter(F.col(line).isNotNull() & (F.col(line) != 0))
-        .select(*HOUSEHOLD_KEY, F.col(line).alias("__line"))
-        .distinct()
-    )
-    people = recoded.select(
-        *HOUSEHOLD_KEY, F.col("survey_line").alias("__line"), *PARENT_ATTRIBUTES
-    ).distinct()
-    matched = refs.join(people, HOUSEHOLD_KEY + ["__line"], "left")
+    refs = recoded.filter(F.col(line).isNotNull() & (F.col(line) != 0)).select(*HOUSEHOLD_KEY, F.col(line).alias("survey_line")).distinct()
+    matched = null_safe_left_join(refs, roster_attributes(recoded), [*HOUSEHOLD_KEY, "survey_line"])
     return matched.select(
         *HOUSEHOLD_KEY,
-        F.col("__line").alias(line),
-        key_string(*HOUSEHOLD_KEY, "__line").alias(f"{role}_id"),
+        F.col("survey_line").alias(line),
+        key_string(*HOUSEHOLD_KEY, "survey_line").alias(f"{role}_id"),
         F.lit(1).alias(f"{role}_present"),
         *[F.col(a).alias(f"{role}_{a}") for a in PARENT_ATTRIBUTES],
     )
 
 
-def with_caretaker(children: DataFrame, mothers: DataFrame, fathers: DataFrame) -> DataFrame:
+def with_caretaker(children: DataFrame, attributes: DataFrame) -> DataFrame:
     """Attach both parents' records and class the child as joint, mother, father or other.
 
+    `attributes` is the table of `roster_attributes`, which both lookups share. A
+    pointer (not missing, not 0) makes a parent present, even if it leads to no
+    roster line; one that leads to conflicting records gives a row for each.
     Children without a pointer match nothing. A further key, which is 0 for all
     others and for the parents, spreads them, since one large household can hold very many.
     """
     out = children
-    for role, parents in (("mother", mothers), ("father", fathers)):
-        line = F.col(f"line_{role}")
-        apart = F.when(line.isNull() | (line == 0), F.xxhash64("child_id")).otherwise(F.lit(0).cast("long"))
-        table = parents.drop(f"{role}_id").withColumn("__apart", F.lit(0).cast("long"))
-        out = out.withColumn("__apart", apart).join(table, [*HOUSEHOLD_KEY, f"line_{role}", "__apart"], "left").drop("__apart")
-    out = out.fillna({"mother_present": 0, "father_present": 0})
+    for role in ("mother", "father"):
+        line = f"line_{role}"
+        present = F.coalesce(F.col(line) != 0, F.lit(False))
+        table = attributes.select(
+            *HOUSEHOLD_KEY,
+            F.col("survey_line").alias(line),
+            F.lit(0).cast("long").alias("__apart"),
+            *[F.col(a).alias(f"{role}_{a}") for a in PARENT_ATTRIBUTES],
+        )
+        out = out.withColumns({
+            f"{role}_present": present.cast("int"),
+            "__apart": F.when(present, F.lit(0).cast("long")).otherwise(F.xxhash64("child_id")),
+        })
+        out = null_safe_left_join(out, table, [*HOUSEHOLD_KEY, line, "__apart"]).drop("__apart")
     mp, fp = F.col("mother_present"), F.col("father_present")
     caretaker = (
         F.when((mp == 1) & (fp == 1), "joint")

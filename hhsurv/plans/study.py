@@ -64,7 +64,7 @@ class Study:
     def caretaker_rows(self, children: DataFrame | None = None) -> DataFrame:
         """Children (default: without birth order) with both parents attached and classed."""
         base = self.children if children is None else children
-        return hh.with_caretaker(base, self.mothers, self.fathers)
+        return hh.with_caretaker(base, hh.roster_attributes(self.recoded_rows))
 
     @cached_property
     def proxies(self) -> DataFrame:
