@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.profile import null_profile, text_code_report, value_frequencies
 from ..operators.relational import repeated_keys
+from ..operators.singling_out import singled_out
 from ..sources.tables import HOUSEHOLD_KEY, PERSON_KEY, read_dwellings, read_persons
 
 # Coded person columns whose value sets are profiled.
@@ -14,6 +15,9 @@ CODED_COLUMNS = ["p03", "p06", "p10a", "p10z", "ed01", "ed02", "ed08", "ed10"]
 # Person columns delivered as text that hold numeric codes.
 TEXT_CODED_COLUMNS = ["ed01", "ed02", "ed08", "ed10", "anoest", "npad", "nmad"]
 
+# What neighbours or colleagues commonly know of a person: residence, age, relation to the head, sex, birthplace, language.
+KNOWN_TRAITS = ["dpto", "area", "p02", "p03", "p06", "p10a", "p10z", "ed01"]
+
 
 def roster_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per roster column ('NA' or ' ' text are values, not missing)."""
@@ -87,3 +91,11 @@ def household_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_person_rows").cast("bigint"),
         F.col("n_dwelling_rows").cast("bigint"),
     )
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons whom up to three commonly known traits single out, with the smallest sets that do so.
+
+    For the decision which columns to coarsen or leave out before the roster is shared.
+    """
+    return singled_out(read_persons(spark, data_dir), PERSON_KEY, KNOWN_TRAITS)

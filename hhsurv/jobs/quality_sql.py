@@ -55,3 +55,26 @@ b AS (SELECT COALESCE(pc.upm, dc.upm) AS upm, COALESCE(pc.nvivi, dc.nvivi) AS nv
 SELECT upm, nvivi, nhoga, 'no_dwelling' AS issue, n_person_rows, n_dwelling_rows FROM b WHERE n_dwelling_rows = 0
 UNION ALL SELECT upm, nvivi, nhoga, 'no_persons', n_person_rows, n_dwelling_rows FROM b WHERE n_person_rows = 0
 UNION ALL SELECT upm, nvivi, nhoga, 'conflicting_dwelling', n_person_rows, n_dwelling_rows FROM b WHERE k >= 2"""
+
+REIDENTIFICATION_RISK_SQL = """
+WITH people AS (
+    SELECT DISTINCT upm, nvivi, nhoga, l02, dpto, area, p02, p03, p06, p10a, p10z, ed01 FROM persons
+), alone AS (
+    SELECT DISTINCT MIN((upm, nvivi, nhoga, l02)) AS person,
+        255 - GROUPING_ID(dpto, area, p02, p03, p06, p10a, p10z, ed01) AS traits
+    FROM people
+    GROUP BY CUBE (dpto, area, p02, p03, p06, p10a, p10z, ed01)
+    HAVING COUNT(DISTINCT (upm, nvivi, nhoga, l02)) = 1
+), smallest AS (
+    SELECT * FROM alone a WHERE BIT_COUNT(traits) BETWEEN 1 AND 3 AND NOT EXISTS (
+        SELECT 1 FROM alone b
+        WHERE b.person = a.person AND b.traits <> a.traits AND b.traits > 0 AND b.traits & a.traits = b.traits)
+)
+SELECT person[1] AS upm, person[2] AS nvivi, person[3] AS nhoga, person[4] AS l02,
+    CONCAT_WS('+', CASE WHEN traits & 128 > 0 THEN 'dpto' END, CASE WHEN traits & 64 > 0 THEN 'area' END,
+        CASE WHEN traits & 32 > 0 THEN 'p02' END, CASE WHEN traits & 16 > 0 THEN 'p03' END,
+        CASE WHEN traits & 8 > 0 THEN 'p06' END, CASE WHEN traits & 4 > 0 THEN 'p10a' END,
+        CASE WHEN traits & 2 > 0 THEN 'p10z' END, CASE WHEN traits & 1 > 0 THEN 'ed01' END) AS traits,
+    CAST(BIT_COUNT(traits) AS INTEGER) AS n_traits
+FROM smallest
+"""
