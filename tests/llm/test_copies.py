@@ -89,3 +89,17 @@ def test_ids_with_a_stride_spread_over_the_buckets(spark):
     found = np.array([r.bucket for r in rows])
     assert np.bincount(found, minlength=200).max() < 3 * len(ids) / 200
     assert (_doc_bucket_of(np.array([NO_ID if r.doc_id is None else r.doc_id for r in rows]), 200) == found).all()
+
+
+def test_very_long_texts_beside_short_ones(spark):
+    """Texts made up for the test: one longer than a hashing run shares passages with short texts on both sides."""
+    rng = np.random.default_rng(12)
+    prose = lambda n: " ".join(map(str, rng.integers(0, 10**6, n)))
+    shared = prose(60)
+    rows = [(3, f"{prose(40)} {shared}"), (1, f"{prose(50_000)} {shared} {prose(50_000)} {shared}"), (2, shared), (4, prose(80))]
+    assert len(rows[1][1]) > 1 << 19
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = remove_copied_bytes(docs).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == brute_bytes(rows, 100)
+    got = remove_copied_passages(docs).collect()
+    assert {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in got} == brute_words(rows, 35)
