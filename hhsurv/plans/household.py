@@ -112,6 +112,11 @@ def housing_quality(dwellings: DataFrame, rules: StudyRules = RULES) -> DataFram
     ).distinct()
 
 
+def schooling_years(rules: StudyRules = RULES):
+    """Years of schooling of a roster row, missing where unreadable or unknown."""
+    return sentinel_to_null(lenient_int(F.col("anoest")), rules.schooling_unknown)
+
+
 def recode_persons(persons: DataFrame, rules: StudyRules = RULES, distinct: bool = True) -> DataFrame:
     """Distinct roster rows with analysis names, ids and 0/1 flags.
 
@@ -124,10 +129,9 @@ def recode_persons(persons: DataFrame, rules: StudyRules = RULES, distinct: bool
     renamed = p.select(
         *[F.col(c).alias(PERSON_RENAMES.get(c, c)) for c in p.columns]
     )
-    years = sentinel_to_null(lenient_int(F.col("anoest")), rules.schooling_unknown)
     out = renamed.select(
         "*",
-        years.alias("years_school"),
+        schooling_years(rules).alias("years_school"),
         flag(in_int_range(lenient_int(F.col("ed08")), *rules.enrolled_codes)).alias("enrolled"),
         household_id().alias("hhid"),
         key_string(*HOUSEHOLD_KEY, "survey_line").alias("person_id"),
@@ -149,14 +153,18 @@ def person_features(recoded: DataFrame, housing: DataFrame) -> DataFrame:
     return recoded.join(flags, HOUSEHOLD_KEY, "left").select(*PERSON_FEATURE_COLUMNS, "adv_housing")
 
 
-def child_sample(features: DataFrame, rules: StudyRules = RULES) -> DataFrame:
-    """Study children, with every person_features column kept and `child_id`, `child_present` added."""
-    keep = (
+def is_study_child(rules: StudyRules = RULES):
+    """Whether a row with analysis names is of a child that the study covers (never null)."""
+    return (
         in_int_range("dpto_born", *rules.born_in_country)
         & in_int_range("age", rules.child_min_age, rules.child_max_age)
         & in_set("language", rules.study_languages)
     )
-    return features.filter(keep).withColumns(
+
+
+def child_sample(features: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+    """Study children, with every person_features column kept and `child_id`, `child_present` added."""
+    return features.filter(is_study_child(rules)).withColumns(
         {"child_id": F.col("person_id"), "child_present": F.lit(1)}
     )
 

@@ -18,6 +18,7 @@ checkpoint this gives each line exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,17 +98,15 @@ class LineIngest:
         return spark.read.parquet(self.path("quarantine")).select("file_name", "line_no", "line", "reason")
 
 
-def start_line_ingest(
+def start_on_lines(
     spark: SparkSession,
     source_dir: str,
-    out_dir: str,
+    handler: Callable[[DataFrame, int], None],
     checkpoint_location: str,
-    layout: FileLayout = ROSTER,
     files_per_batch: int = 1,
     available_now: bool = True,
-) -> tuple[StreamingQuery, LineIngest]:
-    """Start the ingest over Parquet files of (file_name, line_no, line) rows landing in source_dir."""
-    handler = LineIngest(out_dir, layout)
+) -> StreamingQuery:
+    """Call handler(batch, batch_id) on Parquet files of (file_name, line_no, line) rows landing in source_dir."""
     source = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -115,4 +114,18 @@ def start_line_ingest(
     )
     writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(), handler
+    return writer.start()
+
+
+def start_line_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_location: str,
+    layout: FileLayout = ROSTER,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> tuple[StreamingQuery, LineIngest]:
+    """Start the ingest of one layout's files over lines landing in source_dir."""
+    handler = LineIngest(out_dir, layout)
+    return start_on_lines(spark, source_dir, handler, checkpoint_location, files_per_batch, available_now), handler
