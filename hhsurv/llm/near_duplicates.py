@@ -9,7 +9,8 @@
    threshold join a cluster, with one row for each member, never one for each pair.
 4. Within a cluster links are confirmed on the full shingle sets.
 
-Long posting lists and large clusters are compared in blocks of bounded size.
+Long posting lists and large clusters are compared in blocks of bounded size, and
+only what doesn't link to a group's first document meets more than one block.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hhsurv.llm.components import connected_components
@@ -112,6 +113,14 @@ def _star(ids: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(ids[apart]), pa.array(ids[group[apart]])], ["a", "b"])
 
 
+def _agreeing(ids: np.ndarray, signatures: np.ndarray, threshold: int) -> pa.RecordBatch:
+    """Links between the documents that agree in at least `threshold` coordinates."""
+    equal = np.zeros((len(ids), len(ids)), np.uint8)
+    for column in signatures.reshape(-1, COORDINATES).T:
+        equal += column[:, None] == column
+    return _star(ids, groups_of(equal >= threshold))
+
+
 def _colliding(threshold: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,18 +128,21 @@ def _colliding(threshold: int):
             bounds, rows = members.offsets.to_numpy(), members.values
             ids = rows.field("id").to_numpy()
             signatures = rows.field("signature").values.to_numpy().reshape(-1, COORDINATES)
-            found = []
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                part = signatures[a:b]
-                equal = np.zeros((b - a, b - a), np.uint8)
-                for column in part.T:
-                    equal += column[:, None] == column
-                found.append(_star(ids[a:b], groups_of(equal >= threshold)))
+            found = [_agreeing(ids[a:b], signatures[a:b], threshold) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else ()
 
     return count
 
 
+def _colliding_block(threshold: int):
+    def count(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id").combine_chunks()
+        signatures = block["signature"].combine_chunks().flatten().to_numpy()
+        return pa.Table.from_batches([_agreeing(block["id"].to_numpy(), signatures, threshold)])
+
+    return count
+
+
 def _confirmed(size: int, percent: int):
     def confirm(cluster: pa.Table) -> pa.Table:
         cluster = cluster.sort_by("id")  # so that groups are named by their smallest id
@@ -156,53 +168,38 @@ def _confirmed(size: int, percent: int):
     return confirm
 
 
-def _block_pairs(members: DataFrame, size: Column, block: int) -> DataFrame:
-    """Copy each member to all pairs of blocks that hold its own, so that any two members meet; small groups have one block."""
-    blocks = F.ceil(size / block).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    return (
-        members.withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("x", F.least("own", "other"))
-        .withColumn("y", F.greatest("own", "other"))
-        .drop("blocks", "own", "other")
-    )
-
-
-def _with_texts(held: DataFrame, places: DataFrame) -> DataFrame:
-    """The texts of the given documents; unless these are very many, other texts aren't shuffled."""
+def _with_content(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The texts or signatures of the given documents; unless these are very many, others aren't shuffled."""
     places = places.checkpoint()
-    return held.join(F.broadcast(places) if places.count() <= BROADCAST_PLACES else places, "id")
+    return docs.join(F.broadcast(places) if places.count() <= BROADCAST_PLACES else places, "id")
 
 
-def _confirmed_links(held: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within clusters, by full shingle sets: for each group in a block one link a member.
+def _links_within(docs: DataFrame, members: DataFrame, block: int, compare) -> DataFrame:
+    """Links that `compare` finds between members of one group: for each linked set in a block one link a member.
 
-    members has id, component (the cluster's smallest id) and size. Large clusters
-    are dealt to blocks, each of which also gets the cluster's first document. What links
-    to it is one group in all blocks, so only the rest has to meet the members
-    of other blocks. That way copies grow with the cluster, not with its square,
-    unless a cluster falls into many groups.
+    members has id, key (of the group), first (the group's smallest id) and size. Large groups
+    are dealt to blocks, each of which also gets the group's first document. What links
+    to it is one set in all blocks, so only the rest has to meet the members
+    of other blocks. That way copies grow with the group, not with its square,
+    unless a group falls into many sets.
     """
-    confirm = _confirmed(size, percent)
     hashed = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
     every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
-    placed = members.select("id", "component", F.ceil(F.col("size") / CLUSTER_BLOCK).cast("int").alias("blocks")).withColumn("own", hashed("blocks"))
-    places = F.when(F.col("id") == F.col("component"), every("blocks")).otherwise(F.array("own"))
-    first = placed.select("id", "component", F.explode(places).alias("block"))
-    links = _with_texts(held, first).groupBy("component", "block").applyInArrow(confirm, "a long, b long").checkpoint()
+    placed = members.select("id", "key", "first", F.ceil(F.col("size") / block).cast("int").alias("blocks")).withColumn("own", hashed("blocks"))
+    places = F.when(F.col("id") == F.col("first"), every("blocks")).otherwise(F.array("own"))
+    start = placed.select("id", "key", F.explode(places).alias("block"))
+    links = _with_content(docs, start).groupBy("key", "block").applyInArrow(compare, "a long, b long").checkpoint()
 
     large = placed.where("blocks > 1")
-    met = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    rest = large.where("id != component").join(met, ["id", "component"], "left_anti").checkpoint()
+    met = links.select(F.col("a").alias("id"), F.col("b").alias("first")).distinct()
+    rest = large.where("id != first").join(met, ["id", "first"], "left_anti").checkpoint()
     if rest.isEmpty():
         return links
-    parts = rest.groupBy("component").agg(F.ceil(F.count("*") / CLUSTER_BLOCK).cast("int").alias("parts"))
-    others = large.join(parts, "component").select("id", "component", "own", F.explode(every("parts")).alias("part"))
-    rest = rest.join(parts, "component").select("id", "component", F.explode(every("blocks")).alias("own"), hashed("parts").alias("part"))
-    pairs = _with_texts(held, others.union(rest).distinct())
-    return links.union(pairs.groupBy("component", "own", "part").applyInArrow(confirm, "a long, b long"))
+    parts = rest.groupBy("key").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
+    others = large.join(parts, "key").select("id", "key", "own", F.explode(every("parts")).alias("part"))
+    rest = rest.join(parts, "key").select("id", "key", F.explode(every("blocks")).alias("own"), hashed("parts").alias("part"))
+    pairs = _with_content(docs, others.union(rest).distinct())
+    return links.union(pairs.groupBy("key", "own", "part").applyInArrow(compare, "a long, b long"))
 
 
 def _candidates(distinct: DataFrame, threshold: int) -> DataFrame:
@@ -215,15 +212,23 @@ def _candidates(distinct: DataFrame, threshold: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("size", "pair"))).alias("pairs"))
         .where(F.size("pairs") >= threshold)
         .select("id", F.slice("pairs", F.lit(1), F.size("pairs") - threshold + 1).alias("pairs"))
+        .checkpoint()
     )
-    posted = prefix.join(distinct.select("id", "signature"), "id").select("id", "signature", F.explode("pairs").alias("p"))
     lists = (
-        _block_pairs(posted.select("id", "signature", "p.*"), F.col("size"), POSTING_BLOCK)
-        .groupBy("pair", "x", "y")
+        prefix.join(distinct, "id")
+        .select("id", "signature", F.inline("pairs"))
+        .where(F.col("size") <= POSTING_BLOCK)
+        .groupBy("pair")
         .agg(F.collect_list(F.struct("id", "signature")).alias("members"))
         .where(F.size("members") > 1)
     )
-    return lists.select("members").mapInArrow(_colliding(threshold), "a long, b long")
+    links = lists.select("members").mapInArrow(_colliding(threshold), "a long, b long")
+    long = prefix.select("id", F.inline("pairs")).where(F.col("size") > POSTING_BLOCK)
+    if long.isEmpty():
+        return links
+    lengths = long.groupBy("pair").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    members = long.drop("size").join(lengths, "pair").withColumnRenamed("pair", "key")
+    return links.union(_links_within(distinct, members, POSTING_BLOCK, _colliding_block(threshold)))
 
 
 def near_duplicate_groups(
@@ -250,9 +255,10 @@ def near_duplicate_groups(
     distinct = copies.select(F.col("first_id").alias("id"), "signature")
     clusters = connected_components(_candidates(distinct, match_threshold(percent)))
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    members = clusters.join(sizes, "component").withColumnRenamed("node", "id")
+    members = clusters.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("key"), F.col("component").alias("first"), "size")
     held = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    groups = connected_components(_confirmed_links(held, members, shingle, percent)).withColumnRenamed("node", "first_id")
+    confirmed = _links_within(held, members, CLUSTER_BLOCK, _confirmed(shingle, percent))
+    groups = connected_components(confirmed).withColumnRenamed("node", "first_id")
     named = copies.drop("signature").join(groups, "first_id", "left").select(*key, F.coalesce("component", "first_id").alias("group"))
     own = F.when(F.col("n_shingles") > 0, F.col("group"))
     return (
