@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: adaptive execution (runtime broadcast choice,
 # skewed-partition splitting, partition coalescing) and Arrow transfer for the
@@ -70,6 +71,17 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_root(spark).rstrip("/") + "/hhsurv-output"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written once as Parquet under the checkpoint folder.
+
+    Columns are encoded and compressed there, so wide rows take a fraction of the
+    disk that `checkpoint()` needs, and later steps read only the columns they use.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/hhsurv-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df, minimum: int | None = None):
     """Round-robin repartition a DataFrame that has fewer partitions than the cluster has cores.
 

@@ -278,3 +278,11 @@ def test_weighted_rates_keep_rows_without_a_level(spark):
     table = spark.createDataFrame(rows, "unit long, area string, out int, w double")
     got = {(r.domain, r.level): (r.n_rows, r.population, r.rate) for r in weighted_rates(table, ["out"], ["area"], "unit", "w").collect()}
     assert got == {("country", "all"): (4, 12.0, 0.5), ("area", "a"): (2, 4.0, 0.5), ("area", None): (2, 8.0, 0.5)}
+
+
+def test_a_value_that_changes_columns_makes_another_record(spark):
+    df = spark.createDataFrame([(1, None, 5), (1, 5, None), (2, 3, 3), (2, 3, 3)], "k int, a int, b int")
+    plan = repeated_keys(df, ["k"], ["a", "b"])._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "b#" in line for line in plan.splitlines())
+    got = {r.k: (r.n_rows, r.n_distinct) for r in repeated_keys(df, ["k"], ["a", "b"]).collect()}
+    assert got == {1: (2, 2), 2: (2, 1)}
