@@ -22,9 +22,7 @@ BIRTH_ORDER_CAP = 6
 
 
 def _subjects(study: Study, with_order: bool = False) -> DataFrame:
-    children = study.ordered_children if with_order else study.children
-    rows = study.caretaker_rows(children)
-    return survival_pairs(rows, "years_school", "dropout")
+    return survival_pairs(study.caretaker_rows(with_order), "years_school", "dropout")
 
 
 def survival_response(spark: SparkSession, data_dir: str) -> DataFrame:

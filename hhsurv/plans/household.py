@@ -18,9 +18,12 @@ string ids; the string ids are kept as output columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import strict_max, strict_min
@@ -33,7 +36,7 @@ from ..functions.columns import (
     lenient_int,
     sentinel_to_null,
 )
-from ..operators.relational import null_safe_left_join, positions_within_groups, spread_left_join
+from ..operators.relational import groups_left_join, null_safe_left_join, positions_within_groups, row_hash, spread_left_join
 from ..sources.tables import HOUSEHOLD_KEY
 
 # Home-language codes of the study and their labels, in code order.
@@ -66,6 +69,8 @@ CHILD_SAMPLE_COLUMNS = [
     "birth_day", "birth_month", "birth_year", "adv_housing", "child_present",
 ]
 BIRTH_DATE = ["birth_day", "birth_month", "birth_year"]
+# Roster lines of a household that are kept in one partition; few households have more.
+BLOCK_LINES = 1000
 
 
 @dataclass(frozen=True)
@@ -89,6 +94,15 @@ class StudyRules:
 RULES = StudyRules()
 
 
+# Names of the flags for the three study languages, and their codes.
+LANGUAGE_FLAGS = {"guarani": "1", "spanish": "3", "bilingual": "2"}
+
+
+def language_flags(language: str):
+    """0/1 flag columns for a language code, by name."""
+    return {name: flag(F.col(language) == F.lit(code)) for name, code in LANGUAGE_FLAGS.items()}
+
+
 def household_id(prefix_cols=HOUSEHOLD_KEY):
     return key_string(*prefix_cols)
 
@@ -109,7 +123,7 @@ def housing_quality(dwellings: DataFrame, rules: StudyRules = RULES) -> DataFram
         *HOUSEHOLD_KEY,
         household_id().alias("hhid"),
         F.when(ok, 1).otherwise(0).alias("adv_housing"),
-    ).distinct()
+    ).repartition(*HOUSEHOLD_KEY).distinct()
 
 
 def schooling_years(rules: StudyRules = RULES):
@@ -117,15 +131,18 @@ def schooling_years(rules: StudyRules = RULES):
     return sentinel_to_null(lenient_int(F.col("anoest")), rules.schooling_unknown)
 
 
-def recode_persons(persons: DataFrame, rules: StudyRules = RULES, distinct: bool = True) -> DataFrame:
+def recode_persons(
+    persons: DataFrame, rules: StudyRules = RULES, distinct: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """Distinct roster rows with analysis names, ids and 0/1 flags.
 
     Exact repeated rows count once (with `distinct=False` they are kept, for
     uses that deduplicate later anyway). Flags are null when their input is null;
     `enrolled_school` is never null (a missing or unreadable code is 'not
     enrolled'). Schooling years are read leniently and the unknown code nulled.
+    Columns named by `carry` are kept at the end.
     """
-    p = persons.distinct() if distinct else persons
+    p = in_blocks(persons).distinct() if distinct else persons
     renamed = p.select(
         *[F.col(c).alias(PERSON_RENAMES.get(c, c)) for c in p.columns]
     )
@@ -144,13 +161,37 @@ def recode_persons(persons: DataFrame, rules: StudyRules = RULES, distinct: bool
         flag(F.col("literacy") == F.lit(rules.illiterate_code)).alias("illiterate"),
     )
     out = out.drop("anoest", "ed08").withColumnRenamed("enrolled", "enrolled_school")
-    return out.select(*PERSON_FEATURE_COLUMNS)
+    return out.select(*PERSON_FEATURE_COLUMNS, *carry)
+
+
+def line_block(line: str):
+    """Number of a roster line's block: 0 in all but large households."""
+    return F.coalesce(F.floor(F.col(line) / BLOCK_LINES), F.lit(0)).alias("line_block")
 
 
-def person_features(recoded: DataFrame, housing: DataFrame) -> DataFrame:
-    """Recoded persons with the housing flag; one row per matching dwelling flag."""
+def in_blocks(persons: DataFrame) -> DataFrame:
+    """Roster rows dealt by household and line block, where both exact repeats and dwellings can meet them.
+
+    Rows are shuffled once, as they were read: hardly any repeat, so counting them
+    before the shuffle would only fill memory.
+    """
+    return persons.withColumn("line_block", line_block("l02")).repartition(*HOUSEHOLD_KEY, "line_block")
+
+
+def person_features(persons: DataFrame, housing: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+    """Recoded distinct persons with the housing flag; one row per matching dwelling flag."""
     flags = housing.select(*HOUSEHOLD_KEY, "adv_housing")
-    return recoded.join(flags, HOUSEHOLD_KEY, "left").select(*PERSON_FEATURE_COLUMNS, "adv_housing")
+    later = persons.select(*HOUSEHOLD_KEY, line_block("l02")).where("line_block != 0").distinct()
+    flags = flags.withColumn("line_block", F.lit(0).cast("long")).unionByName(flags.join(later, HOUSEHOLD_KEY))
+    housed = in_blocks(persons).distinct().join(flags, [*HOUSEHOLD_KEY, "line_block"], "left")
+    return recode_persons(housed.drop("line_block"), rules, distinct=False, carry=["adv_housing"])
+
+
+def family_features(persons: DataFrame, housing: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+    """`person_features` of households without later line blocks, each of them in one partition."""
+    flags = housing.select(*HOUSEHOLD_KEY, "adv_housing")
+    housed = persons.repartition(*HOUSEHOLD_KEY).distinct().join(flags, HOUSEHOLD_KEY, "left")
+    return recode_persons(housed, rules, distinct=False, carry=["adv_housing"])
 
 
 def is_study_child(rules: StudyRules = RULES):
@@ -187,13 +228,28 @@ def with_birth_order(children: DataFrame) -> DataFrame:
     Conflicting records of one person with the same age are ordered by their
     remaining columns, so the numbering is reproducible.
     """
-    return positions_within_groups(
-        children,
-        HOUSEHOLD_KEY,
-        [F.col("age").desc_nulls_last(), F.col("survey_line").asc_nulls_last()],
-        "birth_order",
-        tiebreak=[c for c in PERSON_FEATURE_COLUMNS + ["adv_housing"] if c in children.columns],
-    )
+    return positions_within_groups(children, HOUSEHOLD_KEY, _oldest_first(), "birth_order", tiebreak=_record_columns(children))
+
+
+def _oldest_first():
+    return [F.col("age").desc_nulls_last(), F.col("survey_line").asc_nulls_last()]
+
+
+def _record_columns(children: DataFrame) -> list[str]:
+    return [c for c in PERSON_FEATURE_COLUMNS + ["adv_housing"] if c in children.columns]
+
+
+def with_family_order(children: DataFrame) -> DataFrame:
+    """`with_birth_order` for children who lie in one partition with their household."""
+    ties = [F.col(c).asc_nulls_first() for c in _record_columns(children)]
+    order = Window.partitionBy(*HOUSEHOLD_KEY).orderBy(*_oldest_first(), *ties)
+    return children.withColumn("birth_order", F.row_number().over(order))
+
+
+def with_family_twins(children: DataFrame) -> DataFrame:
+    """`with_twin_flag` for children who lie in one partition with their household."""
+    same_date = F.count(F.lit(1)).over(Window.partitionBy(*HOUSEHOLD_KEY, *BIRTH_DATE))
+    return children.withColumn("twins", F.when(same_date > 1, 1).otherwise(0))
 
 
 def with_twin_flag(children: DataFrame) -> DataFrame:
@@ -211,6 +267,18 @@ def roster_attributes(recoded: DataFrame) -> DataFrame:
     return recoded.select(*HOUSEHOLD_KEY, "survey_line", *PARENT_ATTRIBUTES).distinct()
 
 
+def family_roster(persons: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+    """What parents and stand-ins are read from, once for each distinct roster row, each household in one partition.
+
+    Rows that differ in other columns only are told apart by a 64-bit hash, which takes less room than those columns.
+    """
+    marked = persons.withColumn("row_hash", row_hash(persons.columns))
+    recoded = recode_persons(marked, rules, distinct=False, carry=["row_hash"])
+    moved = [a for a in PARENT_ATTRIBUTES if a not in LANGUAGE_FLAGS]
+    rows = recoded.select(*HOUSEHOLD_KEY, "survey_line", "female", *moved, "row_hash")
+    return rows.repartition(*HOUSEHOLD_KEY).distinct().withColumns(language_flags("language"))
+
+
 def parent_table(recoded: DataFrame, role: str) -> DataFrame:
     """One row per referenced parent and distinct attribute combination, prefixed by role.
 
@@ -240,8 +308,8 @@ def with_caretaker(children: DataFrame, attributes: DataFrame) -> DataFrame:
     `attributes` is the table of `roster_attributes`, which both lookups share. A
     pointer (not missing, not 0) makes a parent present, even if it leads to no
     roster line; one that leads to conflicting records gives a row for each.
-    Children without a pointer match nothing. A further key, which is 0 for all
-    others and for the parents, spreads them, since one large household can hold very many.
+    Children without a pointer match nothing and stay out of the join, since one
+    large household can hold very many.
     """
     out = children
     for role in ("mother", "father"):
@@ -250,14 +318,34 @@ def with_caretaker(children: DataFrame, attributes: DataFrame) -> DataFrame:
         table = attributes.select(
             *HOUSEHOLD_KEY,
             F.col("survey_line").alias(line),
-            F.lit(0).cast("long").alias("__apart"),
             *[F.col(a).alias(f"{role}_{a}") for a in PARENT_ATTRIBUTES],
         )
-        out = out.withColumns({
-            f"{role}_present": present.cast("int"),
-            "__apart": F.when(present, F.lit(0).cast("long")).otherwise(F.xxhash64("child_id")),
-        })
-        out = null_safe_left_join(out, table, [*HOUSEHOLD_KEY, line, "__apart"]).drop("__apart")
+        out = out.withColumn(f"{role}_present", present.cast("int"))
+        met = null_safe_left_join(out.where(present), table, [*HOUSEHOLD_KEY, line])
+        out = met.unionByName(out.where(~present), allowMissingColumns=True)
+    return _with_class(out)
+
+
+def with_family_caretaker(children: DataFrame, attributes: DataFrame) -> DataFrame:
+    """`with_caretaker` where both tables lie in one partition with their household.
+
+    Rows meet by household alone, so that neither table moves; the line is
+    compared as a range, which leaves it out of the join's key.
+    """
+    out = children
+    for role in ("mother", "father"):
+        line = F.col(f"line_{role}")
+        table = attributes.select(
+            *HOUSEHOLD_KEY, F.col("survey_line").alias("__line"), *[F.col(a).alias(f"{role}_{a}") for a in PARENT_ATTRIBUTES]
+        ).alias("parents")
+        same = [F.col(f"children.{k}") == F.col(f"parents.{k}") for k in HOUSEHOLD_KEY]
+        met = reduce(and_, same) & (line != 0) & line.between(F.col("__line"), F.col("__line"))
+        out = out.withColumn(f"{role}_present", F.coalesce(line != 0, F.lit(False)).cast("int"))
+        out = out.alias("children").join(table, met, "left").select("children.*", *[f"{role}_{a}" for a in PARENT_ATTRIBUTES])
+    return _with_class(out)
+
+
+def _with_class(out: DataFrame) -> DataFrame:
     mp, fp = F.col("mother_present"), F.col("father_present")
     caretaker = (
         F.when((mp == 1) & (fp == 1), "joint")
@@ -274,6 +362,11 @@ PROXY_COLUMNS = ["age", "illiterate", "language", "dpto_born", "area_born", "yea
                  "guarani", "spanish", "bilingual", "present"]
 
 
+def is_adult(rules: StudyRules = RULES):
+    """Whether a person is old enough to stand in for a parent."""
+    return F.col("age") >= rules.proxy_min_age
+
+
 def household_proxies(recoded: DataFrame, rules: StudyRules = RULES) -> DataFrame:
     """Per household, stand-in parents built from its members of each sex aged proxy_min_age or more.
 
@@ -284,11 +377,9 @@ def household_proxies(recoded: DataFrame, rules: StudyRules = RULES) -> DataFram
     roster is read and shuffled once; a household without members of one sex
     has that sex's columns missing, `present` included.
     """
-    adult = F.col("age") >= rules.proxy_min_age
-    pool = recoded.filter(adult & F.col("female").isin(*[code for code, _ in PROXY_SEXES]))
     aggs = []
     for code, prefix in PROXY_SEXES:
-        member = F.col("female") == code
+        member = (F.col("female") == code) & is_adult(rules)
         aggs += [
             F.max(F.when(member, F.col("age"))).alias(f"{prefix}_age"),
             strict_max("illiterate", member).alias(f"{prefix}_illiterate"),
@@ -298,15 +389,10 @@ def household_proxies(recoded: DataFrame, rules: StudyRules = RULES) -> DataFram
             F.avg(F.when(member, F.col("years_school"))).alias(f"{prefix}_years_school"),
             F.when(F.count_if(member) > 0, F.lit(1)).alias(f"{prefix}_present"),
         ]
-    agg = pool.groupBy(*HOUSEHOLD_KEY).agg(*aggs)
+    agg = recoded.groupBy(*HOUSEHOLD_KEY).agg(*aggs)
     cols = []
     for _, prefix in PROXY_SEXES:
-        lang = F.col(f"{prefix}_language")
-        derived = {
-            "guarani": flag(lang == F.lit("1")),
-            "spanish": flag(lang == F.lit("3")),
-            "bilingual": flag(lang == F.lit("2")),
-        }
+        derived = language_flags(f"{prefix}_language")
         cols += [derived[c].alias(f"{prefix}_{c}") if c in derived else F.col(f"{prefix}_{c}")
                  for c in PROXY_COLUMNS]
     return agg.select(*HOUSEHOLD_KEY, household_id().alias("hhid"), *cols)
@@ -328,7 +414,15 @@ def with_parent_imputation(rows: DataFrame, proxies: DataFrame) -> DataFrame:
     the two passes: 1 when neither the parent nor the same-sex stand-in has
     an age.
     """
-    out = spread_left_join(rows, proxies.drop("hhid"), HOUSEHOLD_KEY, ["child_id"])
+    return _filled(groups_left_join(rows, proxies.drop("hhid"), HOUSEHOLD_KEY, ["child_id"]))
+
+
+def with_family_imputation(rows: DataFrame, proxies: DataFrame) -> DataFrame:
+    """`with_parent_imputation` where both tables lie in one partition with their household."""
+    return _filled(rows.join(proxies.drop("hhid"), HOUSEHOLD_KEY, "left"))
+
+
+def _filled(out: DataFrame) -> DataFrame:
     out = out.fillna({"femcare_present": 0, "mencare_present": 0})
     own = {f"own_{r}_{a}": F.col(f"{r}_{a}") for r in ("mother", "father") for a in PARENT_ATTRIBUTES}
     out = out.withColumns(own)
