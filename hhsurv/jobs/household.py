@@ -11,7 +11,7 @@ from ..operators.estimates import weighted_rates
 from ..operators.profile import drop_null_columns
 from ..plans import household as hh
 from ..plans.study import Study
-from ..session import checkpoint_root
+from ..session import stored
 from ..sources.tables import read_dwellings
 
 
@@ -224,12 +224,11 @@ def pruned_analysis(analysis: DataFrame) -> DataFrame:
     """The analysis rows without columns that hold a missing value, language labelled.
 
     One aggregate finds those columns (a single row reaches the driver); the
-    keep-list columns stay and move to the end. The rows are checkpointed, so that the
+    keep-list columns stay and move to the end. The rows are stored, so that the
     joins behind them run once for both.
     """
-    checkpoint_root(analysis.sparkSession)
     rows = analysis.select(*ANALYSIS_COLUMNS)
-    rows = rows.withColumn("language", labelled("language", hh.LANGUAGE_LABELS)).checkpoint()
+    rows = stored(rows.withColumn("language", labelled("language", hh.LANGUAGE_LABELS)))
     return drop_null_columns(rows, ANALYSIS_KEEP)
 
 
