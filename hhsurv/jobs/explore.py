@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.quantiles import exact_medians, exact_quantiles
 from ..operators.regression import loess_curves, ols_moments, ols_summary, series_rows
 from ..plans.study import Study
-from ..session import checkpoint_root
+from ..session import stored
 
 MEDIAN_COLUMNS = ["mother_age", "mother_years_school", "father_age", "father_years_school"]
 # Relative rank error of the approximate median (well inside the 1% allowed).
@@ -20,9 +20,8 @@ SCATTER_PAIRS = [
 
 
 def _parent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns to fill, checkpointed, as they are read for the medians and again for the result."""
-    checkpoint_root(spark)
-    return Study.from_dir(spark, data_dir).imputed_rows().select("child_id", *MEDIAN_COLUMNS).checkpoint()
+    """The columns to fill, stored, as they are read for the medians and again for the result."""
+    return stored(Study.from_dir(spark, data_dir).imputed_rows().select("child_id", *MEDIAN_COLUMNS))
 
 
 def _fill(rows: DataFrame, fills: dict) -> DataFrame:
