@@ -20,10 +20,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import strict_max, strict_min
@@ -270,15 +268,22 @@ def roster_attributes(recoded: DataFrame) -> DataFrame:
 def family_roster(persons: DataFrame, rules: StudyRules = RULES) -> DataFrame:
     """What parents and stand-ins are read from, once for each distinct roster row, each household in one partition.
 
-    Rows that differ in other columns only are told apart by a 64-bit hash, which takes less room than those columns.
+    Adults' rows that differ in other columns only are told apart by a 64-bit hash, which takes less room than those
+    columns. Others needn't be told apart, as only adults' values are averaged.
     """
     marked = persons.withColumn("row_hash", row_hash(persons.columns))
     recoded = recode_persons(marked, rules, distinct=False, carry=["row_hash"])
     moved = [a for a in PARENT_ATTRIBUTES if a not in LANGUAGE_FLAGS]
-    rows = recoded.select(*HOUSEHOLD_KEY, "survey_line", "female", *moved, "row_hash")
+    told_apart = F.when(is_adult(rules), F.col("row_hash")).alias("row_hash")
+    rows = recoded.select(*HOUSEHOLD_KEY, "survey_line", "female", *moved, told_apart)
     return rows.repartition(*HOUSEHOLD_KEY).distinct().withColumns(language_flags("language"))
 
 
+def family_members() -> Column:
+    """Aggregate over a family roster: what each line of the household passes on, once for each distinct combination of values."""
+    return F.collect_set(F.struct("survey_line", *[a for a in PARENT_ATTRIBUTES if a not in LANGUAGE_FLAGS])).alias("members")
+
+
 def parent_table(recoded: DataFrame, role: str) -> DataFrame:
     """One row per referenced parent and distinct attribute combination, prefixed by role.
 
@@ -326,23 +331,18 @@ def with_caretaker(children: DataFrame, attributes: DataFrame) -> DataFrame:
     return _with_class(out)
 
 
-def with_family_caretaker(children: DataFrame, attributes: DataFrame) -> DataFrame:
-    """`with_caretaker` where both tables lie in one partition with their household.
-
-    Rows meet by household alone, so that neither table moves; the line is
-    compared as a range, which leaves it out of the join's key.
-    """
+def with_family_caretaker(children: DataFrame) -> DataFrame:
+    """`with_caretaker` for children who carry their household's `family_members`, which are dropped."""
     out = children
     for role in ("mother", "father"):
         line = F.col(f"line_{role}")
-        table = attributes.select(
-            *HOUSEHOLD_KEY, F.col("survey_line").alias("__line"), *[F.col(a).alias(f"{role}_{a}") for a in PARENT_ATTRIBUTES]
-        ).alias("parents")
-        same = [F.col(f"children.{k}") == F.col(f"parents.{k}") for k in HOUSEHOLD_KEY]
-        met = reduce(and_, same) & (line != 0) & line.between(F.col("__line"), F.col("__line"))
+        same = F.filter("members", lambda member: (line != 0) & (member["survey_line"] == line))
         out = out.withColumn(f"{role}_present", F.coalesce(line != 0, F.lit(False)).cast("int"))
-        out = out.alias("children").join(table, met, "left").select("children.*", *[f"{role}_{a}" for a in PARENT_ATTRIBUTES])
-    return _with_class(out)
+        out = out.select("*", F.explode_outer(same).alias("__parent"))
+        flags = language_flags("__parent.language")
+        values = {f"{role}_{a}": flags[a] if a in flags else F.col(f"__parent.{a}") for a in PARENT_ATTRIBUTES}
+        out = out.withColumns(values).drop("__parent")
+    return _with_class(out.drop("members"))
 
 
 def _with_class(out: DataFrame) -> DataFrame:
@@ -367,7 +367,7 @@ def is_adult(rules: StudyRules = RULES):
     return F.col("age") >= rules.proxy_min_age
 
 
-def household_proxies(recoded: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+def household_proxies(recoded: DataFrame, rules: StudyRules = RULES, more: Sequence[Column] = ()) -> DataFrame:
     """Per household, stand-in parents built from its members of each sex aged proxy_min_age or more.
 
     Oldest age; strict max of illiteracy and birth area, strict min of birth
@@ -375,7 +375,8 @@ def household_proxies(recoded: DataFrame, rules: StudyRules = RULES) -> DataFram
     of known schooling years. Values may come from different members. Both
     sexes come from one grouped aggregate with conditional inputs, so the
     roster is read and shuffled once; a household without members of one sex
-    has that sex's columns missing, `present` included.
+    has that sex's columns missing, `present` included. Named aggregates in
+    `more` are added at the end.
     """
     aggs = []
     for code, prefix in PROXY_SEXES:
@@ -389,13 +390,13 @@ def household_proxies(recoded: DataFrame, rules: StudyRules = RULES) -> DataFram
             F.avg(F.when(member, F.col("years_school"))).alias(f"{prefix}_years_school"),
             F.when(F.count_if(member) > 0, F.lit(1)).alias(f"{prefix}_present"),
         ]
-    agg = recoded.groupBy(*HOUSEHOLD_KEY).agg(*aggs)
+    agg = recoded.groupBy(*HOUSEHOLD_KEY).agg(*aggs, *more)
     cols = []
     for _, prefix in PROXY_SEXES:
         derived = language_flags(f"{prefix}_language")
         cols += [derived[c].alias(f"{prefix}_{c}") if c in derived else F.col(f"{prefix}_{c}")
                  for c in PROXY_COLUMNS]
-    return agg.select(*HOUSEHOLD_KEY, household_id().alias("hhid"), *cols)
+    return agg.select(*HOUSEHOLD_KEY, household_id().alias("hhid"), *cols, *agg.columns[len(HOUSEHOLD_KEY) + len(aggs):])
 
 
 def proxy_of(proxies: DataFrame, prefix: str) -> DataFrame:
@@ -414,15 +415,11 @@ def with_parent_imputation(rows: DataFrame, proxies: DataFrame) -> DataFrame:
     the two passes: 1 when neither the parent nor the same-sex stand-in has
     an age.
     """
-    return _filled(groups_left_join(rows, proxies.drop("hhid"), HOUSEHOLD_KEY, ["child_id"]))
-
-
-def with_family_imputation(rows: DataFrame, proxies: DataFrame) -> DataFrame:
-    """`with_parent_imputation` where both tables lie in one partition with their household."""
-    return _filled(rows.join(proxies.drop("hhid"), HOUSEHOLD_KEY, "left"))
+    return with_family_imputation(groups_left_join(rows, proxies.drop("hhid"), HOUSEHOLD_KEY, ["child_id"]))
 
 
-def _filled(out: DataFrame) -> DataFrame:
+def with_family_imputation(out: DataFrame) -> DataFrame:
+    """`with_parent_imputation` for rows that carry their household's stand-ins."""
     out = out.fillna({"femcare_present": 0, "mencare_present": 0})
     own = {f"own_{r}_{a}": F.col(f"{r}_{a}") for r in ("mother", "father") for a in PARENT_ATTRIBUTES}
     out = out.withColumns(own)

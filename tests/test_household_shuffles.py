@@ -29,8 +29,8 @@ def test_roster_is_shuffled_once_for_its_features(tables, shuffles):
 
 
 def test_children_meet_their_household_without_moving(tables, shuffles):
-    # children, dwellings, and the roster for mothers, fathers and stand-ins
-    assert shuffles(Study(*tables).analysis) == 5
+    # children, dwellings, and the roster once for mothers, fathers and stand-ins
+    assert shuffles(Study(*tables).analysis) == 3
 
 
 def test_large_households_give_the_same_rows(tables, monkeypatch):
