@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 # Two-sided 95% normal quantile used for the confidence limits.
 Z95 = 1.959963984540054
 
@@ -93,9 +95,10 @@ def km_at_times(curve: DataFrame, times: Sequence[int], strata: Sequence[str] =
     t; events and censorings are summed over curve times after the previous
     requested time and up to t. Times beyond a stratum's last curve time are
     left out. Each curve row is assigned to its requested-time bucket, so the
-    work is one small aggregate and a window over the requested times.
+    work is one small aggregate and a window over the requested times. The
+    curve is stored first, as several steps read it.
     """
-    strata = list(strata)
+    strata, curve = list(strata), stored(curve)
     grid = F.array(*[F.lit(int(t)) for t in sorted(set(times))])
     bucket = F.array_min(F.filter(grid, lambda x: x >= F.col("time")))
     tagged = curve.withColumn("__bucket", bucket)
@@ -149,8 +152,9 @@ def step_plot_table(curves: DataFrame, strata: Sequence[str]) -> DataFrame:
     """Step-plot rows per stratum: an origin (step 0, survival 1), then the curve rows in time order.
 
     time_end is the next row's time in the stratum; censor_mark flags rows with censoring.
+    The curves are stored first, as both parts read them.
     """
-    strata = list(strata)
+    strata, curves = list(strata), stored(curves)
     origin = curves.select(*strata).distinct().select(
         *strata,
         F.lit(0).alias("step"),

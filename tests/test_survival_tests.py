@@ -5,6 +5,7 @@ import pytest
 
 from hhsurv.operators.cox import CoxModel, baseline_hazard, constant_effect_test
 from hhsurv.operators.estimates import weighted_rates
+from hhsurv.operators.kaplan_meier import km_at_times, km_curve, step_plot_table
 from hhsurv.operators.log_rank import log_rank_tests
 
 # Published remission times in weeks of two groups of 21 patients; + marks a censored time.
@@ -85,3 +86,11 @@ def test_weighted_rates_by_hand(spark):
     assert town.rate == 0.25
     assert town.std_err == pytest.approx(np.sqrt(3 / 2 * 2 * (5 / 40) ** 2))
     assert (rural.n_rows, rural.rate, rural.std_err) == (1, 1.0, 0.0)
+
+
+def test_curves_are_computed_once_for_all_steps_that_read_them(spark):
+    subjects = spark.range(20).selectExpr("cast(id % 5 as int) AS time", "cast(id % 2 as int) AS event", "'all' AS stratum")
+    curves = km_curve(subjects, ["stratum"])
+    for table in (km_at_times(curves, [1, 3], ["stratum"]), step_plot_table(curves, ["stratum"])):
+        assert "Range (" not in table._jdf.queryExecution().executedPlan().toString()
+        assert table.count() > 0
