@@ -11,8 +11,9 @@ the stretch of text that all its windows cover:
    a window's first half must agree too, so that windows are told apart by 128 bits.
 3. The windows found to be repeated go back to their documents.
 
-Hashes travel in packets, one row for each batch of texts and bucket. A batch
-sends one witness of each context, so the inside of a passage found in a third of
+Hashes travel in packets, one row for each batch of texts and bucket. A batch ends
+after some number of anchors, so that a task's memory doesn't grow with the texts'
+length. A batch sends one witness of each context, so the inside of a passage found in a third of
 all documents costs its bucket one entry for each batch, not one for each document.
 Around the passage's edges every document has a context of its own. A batch that
 sees several contexts of a gram knows that they need a closer look, so it sends
@@ -38,6 +39,8 @@ from hhsurv.session import checkpoint_root
 
 #: Text that one bucket holds, about.
 BUCKET_BYTES = 32 << 20
+#: Anchors that a task gathers before it sends their packets.
+ANCHORS_HELD = 1 << 18
 #: Stands for a missing doc_id.
 NO_ID = -(1 << 63)
 _XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
@@ -182,9 +185,14 @@ def _ids(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _anchor_packets(windows: Windows, buckets: int):
+    def packets(found: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+        columns = dict(zip(_FIELDS, map(np.concatenate, zip(*found, strict=True)), strict=True))
+        found.clear()
+        return _send(columns, buckets, windows.keep_first).to_batches()
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = _ids(batch.column(0)), []
+            ids, found, held = _ids(batch.column(0)), [], 0
             for run in texts(batch.column(1)):
                 elements, bounds = windows.elements(run)
                 at, gram, low, high = windows.anchors(elements, bounds, windows.width)
@@ -192,9 +200,12 @@ def _anchor_packets(windows: Windows, buckets: int):
                 context = elements.spans(low, high + windows.width) + (at - low).astype(np.uint64)
                 doc = ids[run.first_row + row].view(np.uint64)
                 found.append((doc, (low - bounds[row]).astype(np.uint64), (high - low + 1).astype(np.uint64), gram, context))
+                held += len(at)
+                if held >= ANCHORS_HELD:
+                    yield from packets(found)
+                    held = 0
             if found:
-                columns = dict(zip(_FIELDS, map(np.concatenate, zip(*found, strict=True)), strict=True))
-                yield from _send(columns, buckets, windows.keep_first).to_batches()
+                yield from packets(found)
 
     return send
 

@@ -4,12 +4,14 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hhsurv.llm import repeats
 from hhsurv.llm.copied_bytes import remove_copied_bytes
-from hhsurv.llm.copied_passages import remove_copied_passages
-from hhsurv.llm.repeats import NO_ID, _doc_bucket_of, doc_bucket
+from hhsurv.llm.copied_passages import _words, cover_positions, remove_copied_passages
+from hhsurv.llm.repeats import NO_ID, Windows, _doc_bucket_of, doc_bucket
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,3 +105,12 @@ def test_very_long_texts_beside_short_ones(spark):
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == brute_bytes(rows, 100)
     got = remove_copied_passages(docs).collect()
     assert {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in got} == brute_words(rows, 35)
+
+
+def test_long_texts_are_sent_in_parts_of_bounded_size():
+    # words made up for the test; each text has about 7,000 anchors
+    texts = [" ".join(f"{row}w{i}" for i in range(30_000)) for row in range(80)]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    send = repeats._anchor_packets(Windows(35, _words, cover_positions, keep_first=False), buckets=1)
+    sent = [sum(len(repeats.unpack(packet)) for packet in part.column("gram").to_pylist() if packet) for part in send(iter([batch]))]
+    assert len(sent) > 1 and max(sent) < 1.1 * repeats.ANCHORS_HELD
