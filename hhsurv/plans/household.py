@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,8 @@ CHILD_SAMPLE_COLUMNS = [
 BIRTH_DATE = ["birth_day", "birth_month", "birth_year"]
 # Roster lines of a household that are kept in one partition; few households have more.
 BLOCK_LINES = 1000
+# Roster lines that a task prepares at most, so that it can sort them in memory.
+TASK_LINES = 250_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,18 @@ def household_id(prefix_cols=HOUSEHOLD_KEY):
     return key_string(*prefix_cols)
 
 
-def housing_quality(dwellings: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+def by_household(df: DataFrame, parts: int | None = None) -> DataFrame:
+    """Rows dealt by household to `parts` partitions, or to as many as the session's shuffles have."""
+    return df.repartition(*([parts] if parts else []), *HOUSEHOLD_KEY)
+
+
+def household_parts(persons: DataFrame) -> int | None:
+    """Partitions that hold at most about TASK_LINES roster rows each; None if the session's shuffles have enough."""
+    parts = ceil(persons.count() / TASK_LINES)
+    return parts if parts > int(persons.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def housing_quality(dwellings: DataFrame, rules: StudyRules = RULES, parts: int | None = None) -> DataFrame:
     """Distinct (household, adv_housing) pairs; conflicting records give two rows.
 
     adv_housing is 1 for a known non-earth floor, walls in the wall set and a
@@ -117,11 +131,12 @@ def housing_quality(dwellings: DataFrame, rules: StudyRules = RULES) -> DataFram
         & in_int_range("v05", *rules.adequate_wall)
         & in_int_range("v03", *rules.adequate_roof)
     )
-    return dwellings.select(
+    flags = dwellings.select(
         *HOUSEHOLD_KEY,
         household_id().alias("hhid"),
         F.when(ok, 1).otherwise(0).alias("adv_housing"),
-    ).repartition(*HOUSEHOLD_KEY).distinct()
+    )
+    return by_household(flags, parts).distinct()
 
 
 def schooling_years(rules: StudyRules = RULES):
@@ -185,10 +200,12 @@ def person_features(persons: DataFrame, housing: DataFrame, rules: StudyRules =
     return recode_persons(housed.drop("line_block"), rules, distinct=False, carry=["adv_housing"])
 
 
-def family_features(persons: DataFrame, housing: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+def family_features(
+    persons: DataFrame, housing: DataFrame, rules: StudyRules = RULES, parts: int | None = None
+) -> DataFrame:
     """`person_features` of households without later line blocks, each of them in one partition."""
     flags = housing.select(*HOUSEHOLD_KEY, "adv_housing")
-    housed = persons.repartition(*HOUSEHOLD_KEY).distinct().join(flags, HOUSEHOLD_KEY, "left")
+    housed = by_household(persons, parts).distinct().join(flags, HOUSEHOLD_KEY, "left")
     return recode_persons(housed, rules, distinct=False, carry=["adv_housing"])
 
 
@@ -265,7 +282,7 @@ def roster_attributes(recoded: DataFrame) -> DataFrame:
     return recoded.select(*HOUSEHOLD_KEY, "survey_line", *PARENT_ATTRIBUTES).distinct()
 
 
-def family_roster(persons: DataFrame, rules: StudyRules = RULES) -> DataFrame:
+def family_roster(persons: DataFrame, rules: StudyRules = RULES, parts: int | None = None) -> DataFrame:
     """What parents and stand-ins are read from, once for each distinct roster row, each household in one partition.
 
     Adults' rows that differ in other columns only are told apart by a 64-bit hash, which takes less room than those
@@ -276,7 +293,7 @@ def family_roster(persons: DataFrame, rules: StudyRules = RULES) -> DataFrame:
     moved = [a for a in PARENT_ATTRIBUTES if a not in LANGUAGE_FLAGS]
     told_apart = F.when(is_adult(rules), F.col("row_hash")).alias("row_hash")
     rows = recoded.select(*HOUSEHOLD_KEY, "survey_line", "female", *moved, told_apart)
-    return rows.repartition(*HOUSEHOLD_KEY).distinct().withColumns(language_flags("language"))
+    return by_household(rows, parts).distinct().withColumns(language_flags("language"))
 
 
 def family_members() -> Column:

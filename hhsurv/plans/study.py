@@ -107,12 +107,17 @@ class Study:
         rows = self._family_rows(small, ordered, filled, twins)
         if others is None:
             return rows
-        return rows.unionByName(Study(others, self.dwellings, self.rules)._split_rows(ordered, filled, twins))
+        # the dwellings of small households needn't be shuffled again for the large ones
+        housed = F.broadcast(others.select(*HOUSEHOLD_KEY).distinct())
+        dwellings = self.dwellings.join(housed, HOUSEHOLD_KEY, "left_semi").select(*self.dwellings.columns)
+        return rows.unionByName(Study(others, dwellings, self.rules)._split_rows(ordered, filled, twins))
 
     def _family_rows(self, persons: DataFrame, ordered: bool, filled: bool, twins: bool) -> DataFrame:
-        features = hh.family_features(persons, self.housing, self.rules)
+        parts = hh.household_parts(self.persons)
+        housing = hh.housing_quality(self.dwellings, self.rules, parts)
+        features = hh.family_features(persons, housing, self.rules, parts)
         children = hh.with_schooling_outcomes(hh.child_sample(features, self.rules))
-        roster = hh.family_roster(persons, self.rules)
+        roster = hh.family_roster(persons, self.rules, parts)
         children = hh.with_family_order(children) if ordered else children
         children = hh.with_family_twins(children) if twins else children
         # one row for each household holds both what parents pass on and the stand-ins

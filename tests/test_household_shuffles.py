@@ -40,3 +40,13 @@ def test_large_households_give_the_same_rows(tables, monkeypatch):
     got = {r.child_id: tuple(r[c] for c in COLUMNS) for r in study.analysis.collect()}
     assert got == EXPECTED
     assert {r.person_id: r.adv_housing for r in study.features.collect()}["1_1_1_5"] == 1
+
+
+def test_households_are_dealt_to_more_partitions_as_the_roster_grows(tables, shuffles, monkeypatch):
+    monkeypatch.setattr(hh, "TASK_LINES", 1)
+    study = Study(*tables)
+    parts = study.persons.count()
+    plan = study.analysis._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 3 and all(f", {parts})" in line for line in dealt)
+    assert {r.child_id: tuple(r[c] for c in COLUMNS) for r in study.analysis.collect()} == EXPECTED
