@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hhsurv.operators import concordance as concordance_module
 from hhsurv.operators.concordance import concordance
+from hhsurv.session import stored
 from hhsurv.operators.cox import CoxModel
 from hhsurv.operators.estimates import weighted_rates
 from hhsurv.operators.quantiles import exact_medians, exact_quantiles
@@ -247,6 +248,15 @@ def test_spread_join_splits_a_hot_key(spark):
     assert parts.agg(F.max("count")).first()[0] < 5000 * 3 / SALTS
 
 
+def test_concordance_sorts_its_cells_three_times(spark, monkeypatch):
+    monkeypatch.setattr(concordance_module, "BLOCK_CELLS", 5)
+    tables = []
+    monkeypatch.setattr(concordance_module, "stored", lambda df: tables.append(df) or stored(df))
+    concordance(spark.range(20).selectExpr("id % 7 AS time", "id % 2 AS event", "id % 5 AS score"))
+    # the cells, and their blocks for each order
+    assert len(tables) == 4
+
+
 def test_concordance_with_very_many_times(spark):
     rng = np.random.default_rng(6)
     n = 4500
