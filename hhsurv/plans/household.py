@@ -71,7 +71,10 @@ BIRTH_DATE = ["birth_day", "birth_month", "birth_year"]
 # Roster lines of a household that are kept in one partition; few households have more.
 BLOCK_LINES = 1000
 # Roster lines that a task prepares at most, so that it can sort them in memory.
-TASK_LINES = 250_000
+TASK_LINES = 750_000
+# Partitions that households are dealt to at once. To no more than these, Spark writes rows as they come (by the default of
+# spark.shuffle.sort.bypassMergeThreshold); for more, each task that reads the roster would sort its share, and spill it if it is large.
+DEALT_PARTS = 200
 
 
 @dataclass(frozen=True)
@@ -119,6 +122,13 @@ def household_parts(persons: DataFrame) -> int | None:
     return parts if parts > int(persons.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 
+def household_shares(parts: int | None) -> tuple[list[Column], int | None]:
+    """Conditions that split households into shares of at most DEALT_PARTS partitions each, and a share's partitions."""
+    shares = ceil((parts or 1) / DEALT_PARTS)
+    number = F.pmod(F.xxhash64(*HOUSEHOLD_KEY), F.lit(shares))
+    return [number == k if shares > 1 else F.lit(True) for k in range(shares)], parts and ceil(parts / shares)
+
+
 def housing_quality(dwellings: DataFrame, rules: StudyRules = RULES, parts: int | None = None) -> DataFrame:
     """Distinct (household, adv_housing) pairs; conflicting records give two rows.
 

@@ -113,8 +113,14 @@ class Study:
         return rows.unionByName(Study(others, dwellings, self.rules)._split_rows(ordered, filled, twins))
 
     def _family_rows(self, persons: DataFrame, ordered: bool, filled: bool, twins: bool) -> DataFrame:
-        parts = hh.household_parts(self.persons)
-        housing = hh.housing_quality(self.dwellings, self.rules, parts)
+        shares, parts = hh.household_shares(hh.household_parts(self.persons))
+        rows = [self._share_rows(persons.where(s), self.dwellings.where(s), parts, ordered, filled, twins) for s in shares]
+        return reduce(DataFrame.unionByName, rows)
+
+    def _share_rows(
+        self, persons: DataFrame, dwellings: DataFrame, parts: int | None, ordered: bool, filled: bool, twins: bool
+    ) -> DataFrame:
+        housing = hh.housing_quality(dwellings, self.rules, parts)
         features = hh.family_features(persons, housing, self.rules, parts)
         children = hh.with_schooling_outcomes(hh.child_sample(features, self.rules))
         roster = hh.family_roster(persons, self.rules, parts)

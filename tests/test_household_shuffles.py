@@ -1,5 +1,8 @@
 """How the preparation moves the roster, and that large households are prepared as small ones are."""
 
+import re
+from math import ceil
+
 import pytest
 
 from hhsurv.plans import household as hh
@@ -50,3 +53,14 @@ def test_households_are_dealt_to_more_partitions_as_the_roster_grows(tables, shu
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(dealt) == 3 and all(f", {parts})" in line for line in dealt)
     assert {r.child_id: tuple(r[c] for c in COLUMNS) for r in study.analysis.collect()} == EXPECTED
+
+
+def test_large_rosters_are_dealt_in_shares_of_few_partitions(tables, shuffles, monkeypatch):
+    monkeypatch.setattr(hh, "TASK_LINES", 1)
+    monkeypatch.setattr(hh, "DEALT_PARTS", 4)
+    study = Study(*tables)
+    shares = ceil(study.persons.count() / 4)
+    plan = study.analysis._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(dealt) == 3 * shares and all(int(re.search(r", (\d+)\), REPARTITION", line)[1]) <= 4 for line in dealt)
+    assert {r.child_id: tuple(r[c] for c in COLUMNS) for r in study.analysis.collect()} == EXPECTED
