@@ -292,17 +292,19 @@ def roster_attributes(recoded: DataFrame) -> DataFrame:
     return recoded.select(*HOUSEHOLD_KEY, "survey_line", *PARENT_ATTRIBUTES).distinct()
 
 
-def family_roster(persons: DataFrame, rules: StudyRules = RULES, parts: int | None = None) -> DataFrame:
+def family_roster(
+    persons: DataFrame, rules: StudyRules = RULES, parts: int | None = None, averaged: bool = True
+) -> DataFrame:
     """What parents and stand-ins are read from, once for each distinct roster row, each household in one partition.
 
     Adults' rows that differ in other columns only are told apart by a 64-bit hash, which takes less room than those
-    columns. Others needn't be told apart, as only adults' values are averaged.
+    columns. Others needn't be told apart, as only adults' values are averaged; nor need any if not `averaged`.
     """
     marked = persons.withColumn("row_hash", row_hash(persons.columns))
     recoded = recode_persons(marked, rules, distinct=False, carry=["row_hash"])
     moved = [a for a in PARENT_ATTRIBUTES if a not in LANGUAGE_FLAGS]
-    told_apart = F.when(is_adult(rules), F.col("row_hash")).alias("row_hash")
-    rows = recoded.select(*HOUSEHOLD_KEY, "survey_line", "female", *moved, told_apart)
+    told_apart = ["female", F.when(is_adult(rules), F.col("row_hash")).alias("row_hash")] if averaged else []
+    rows = recoded.select(*HOUSEHOLD_KEY, "survey_line", *moved, *told_apart)
     return by_household(rows, parts).distinct().withColumns(language_flags("language"))
 
 

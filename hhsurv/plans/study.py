@@ -123,12 +123,14 @@ class Study:
         housing = hh.housing_quality(dwellings, self.rules, parts)
         features = hh.family_features(persons, housing, self.rules, parts)
         children = hh.with_schooling_outcomes(hh.child_sample(features, self.rules))
-        roster = hh.family_roster(persons, self.rules, parts)
+        roster = hh.family_roster(persons, self.rules, parts, averaged=filled)
         children = hh.with_family_order(children) if ordered else children
         children = hh.with_family_twins(children) if twins else children
-        # one row for each household holds both what parents pass on and the stand-ins
-        families = hh.household_proxies(roster, self.rules, [hh.family_members()]).drop("hhid")
-        families = families if filled else families.select(*HOUSEHOLD_KEY, "members")
+        # one row for each household holds what parents pass on, and the stand-ins if they are needed
+        if filled:
+            families = hh.household_proxies(roster, self.rules, [hh.family_members()]).drop("hhid")
+        else:
+            families = roster.groupBy(*HOUSEHOLD_KEY).agg(hh.family_members())
         rows = hh.with_family_caretaker(children.join(families, HOUSEHOLD_KEY, "left"))
         return hh.with_family_imputation(rows) if filled else rows
 

@@ -64,3 +64,13 @@ def test_large_rosters_are_dealt_in_shares_of_few_partitions(tables, shuffles, m
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(dealt) == 3 * shares and all(int(re.search(r", (\d+)\), REPARTITION", line)[1]) <= 4 for line in dealt)
     assert {r.child_id: tuple(r[c] for c in COLUMNS) for r in study.analysis.collect()} == EXPECTED
+
+
+def test_rows_are_told_apart_only_for_averages(tables, shuffles):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "row_hash" in plan(Study(*tables).imputed_rows())
+    rows = Study(*tables).caretaker_rows(ordered=True)
+    assert "row_hash" not in plan(rows)
+    known = ["child_id", "caretaker", "mother_age", "father_age"]
+    filled = Study(*tables).imputed_rows().select("child_id", "caretaker", "own_mother_age", "own_father_age")
+    assert sorted(map(str, map(tuple, rows.select(*known).collect()))) == sorted(map(str, map(tuple, filled.collect())))
