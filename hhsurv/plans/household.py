@@ -36,7 +36,7 @@ from ..functions.columns import (
     sentinel_to_null,
 )
 from ..operators.relational import groups_left_join, null_safe_left_join, positions_within_groups, row_hash, spread_left_join
-from ..sources.tables import HOUSEHOLD_KEY
+from ..sources.tables import HOUSEHOLD_KEY, PERSON_KEY
 
 # Home-language codes of the study and their labels, in code order.
 LANGUAGE_LABELS = {"1": "Guarani", "2": "Bilingual", "3": "Spanish"}
@@ -67,6 +67,8 @@ CHILD_SAMPLE_COLUMNS = [
     "area_born", "years_school", "enrolled_school", "mother_id", "father_id",
     "birth_day", "birth_month", "birth_year", "adv_housing", "child_present",
 ]
+# Roster columns that decide whether a person is a study child: age, home language and department of birth.
+CHILD_CRITERIA = ["p02", "ed01", "p10a"]
 BIRTH_DATE = ["birth_day", "birth_month", "birth_year"]
 # Roster lines of a household that are kept in one partition; few households have more.
 BLOCK_LINES = 1000
@@ -211,12 +213,20 @@ def person_features(persons: DataFrame, housing: DataFrame, rules: StudyRules =
 
 
 def family_features(
-    persons: DataFrame, housing: DataFrame, rules: StudyRules = RULES, parts: int | None = None
+    persons: DataFrame, housing: DataFrame, rules: StudyRules = RULES, parts: int | None = None, whole: bool = True
 ) -> DataFrame:
-    """`person_features` of households without later line blocks, each of them in one partition."""
+    """`person_features` of households without later line blocks, each of them in one partition.
+
+    If not `whole`, exact repeats are found by a 64-bit hash, so that columns which the caller doesn't use aren't shuffled.
+    """
     flags = housing.select(*HOUSEHOLD_KEY, "adv_housing")
-    housed = by_household(persons, parts).distinct().join(flags, HOUSEHOLD_KEY, "left")
-    return recode_persons(housed, rules, distinct=False, carry=["adv_housing"])
+    if whole:
+        rows = by_household(persons, parts).distinct()
+    else:
+        marked = persons.withColumn("row_hash", row_hash(persons.columns))
+        # rows can be chosen by the columns named here before they are shuffled
+        rows = by_household(marked, parts).dropDuplicates([*PERSON_KEY, *CHILD_CRITERIA, "row_hash"]).drop("row_hash")
+    return recode_persons(rows.join(flags, HOUSEHOLD_KEY, "left"), rules, distinct=False, carry=["adv_housing"])
 
 
 def is_study_child(rules: StudyRules = RULES):

@@ -121,7 +121,7 @@ class Study:
         self, persons: DataFrame, dwellings: DataFrame, parts: int | None, ordered: bool, filled: bool, twins: bool
     ) -> DataFrame:
         housing = hh.housing_quality(dwellings, self.rules, parts)
-        features = hh.family_features(persons, housing, self.rules, parts)
+        features = hh.family_features(persons, housing, self.rules, parts, whole=ordered or twins)
         children = hh.with_schooling_outcomes(hh.child_sample(features, self.rules))
         roster = hh.family_roster(persons, self.rules, parts, averaged=filled)
         children = hh.with_family_order(children) if ordered else children

@@ -74,3 +74,18 @@ def test_rows_are_told_apart_only_for_averages(tables, shuffles):
     known = ["child_id", "caretaker", "mother_age", "father_age"]
     filled = Study(*tables).imputed_rows().select("child_id", "caretaker", "own_mother_age", "own_father_age")
     assert sorted(map(str, map(tuple, rows.select(*known).collect()))) == sorted(map(str, map(tuple, filled.collect())))
+
+
+def test_unordered_children_leave_unused_columns_behind(tables, shuffles):
+    rows = Study(*tables).imputed_rows().select("child_id", "mother_age")
+    plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    moved = [line.split("[", 1)[1].split(" xxhash64(")[0] for line in below if "p05m" in line and "row_hash" in line.split("AS ")[-1]]
+    assert len(moved) == 1 and "fex" not in moved[0] and "npad" not in moved[0]
+
+
+def test_exact_repeats_count_once_without_their_unused_columns(spark):
+    persons, dwellings = _table(spark, ROSTER.strip() + ROSTER, PERSON_SCHEMA), _table(spark, DWELLINGS, DWELLING_SCHEMA)
+    rows = Study(persons, dwellings).imputed_rows().select("child_id", "mother_age")
+    whole = Study(persons, dwellings).imputed_rows(ordered=True).select("child_id", "mother_age")
+    assert sorted(map(str, rows.collect())) == sorted(map(str, whole.collect()))
