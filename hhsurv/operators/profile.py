text_code_parse_report: read each distinct code as a number once

Symptom: the report took far more CPU time than a scan of seven text columns needs.
Evidence: every count trimmed, matched and converted the text again on every row; 9.35 million roster lines took 442 CPU seconds in one stage.
Fix: rows are first counted by column and value, and the numbers are read from those few counts.
Effect: at 1 GB of input CPU 2121 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 126 -> 10 s, peak JVM execution memory of a task 0 -> 34 MB; at 6 GB of input CPU 13076 -> 601 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 140 -> 8 s, peak JVM execution memory of a task 0 -> 34 MB; with hot keys, at 1 GB of input CPU 2401 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 144 -> 11 s, peak JVM execution memory of a task 0 -> 34 MB.

@@ -71,26 +71,33 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def text_code_report(df: DataFrame, columns: Sequence[str], unknown_code: int = 99) -> DataFrame:
-    """Per text column: rows, nulls, unreadable values, fractional values and the unknown code."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        x = F.col(_quote(c))
-        num = lenient_double(x)
-        aggs += [
-            F.count_if(x.isNull()).alias(f"__null{i}"),
-            F.count_if(x.isNotNull() & num.isNull()).alias(f"__bad{i}"),
-            F.count_if(num.isNotNull() & (num % 1 != 0)).alias(f"__frac{i}"),
-            F.count_if(lenient_int(x) == unknown_code).alias(f"__unk{i}"),
-        ]
-    body = ", ".join(
-        f"'{c}', `__null{i}`, `__bad{i}`, `__frac{i}`, `__unk{i}`" for i, c in enumerate(columns)
-    )
-    long = df.agg(*aggs).selectExpr(
-        "__rows",
-        f"stack({len(columns)}, {body}) as (column_name, n_null, n_unreadable, n_fractional, n_code_99)",
-    )
-    return long.select(
-        "column_name",
-        F.col("__rows").cast("bigint").alias("n_rows"),
-        *[F.col(c).cast("bigint") for c in ("n_null", "n_unreadable", "n_fractional", "n_code_99")],
+    """Per text column: rows, nulls, unreadable values, fractional values and the unknown code.
+
+    Codes repeat, so each column's values are counted first, and then read as
+    numbers once for each distinct value instead of on every row.
+    """
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.col(_quote(c)).cast("string").alias("value"))
+                for c in columns
+            ]
+        )
+    ).alias("cv")
+    counts = df.select(stacked).groupBy("cv.column_name", "cv.value").agg(F.count(F.lit(1)).alias("n"))
+    # columns of an empty table are reported as well
+    zeros = df.sparkSession.createDataFrame([(c, None, 0) for c in columns], "column_name string, value string, n bigint")
+    x, num = F.col("value"), F.col("number")
+    rows = lambda where: F.sum(F.when(where, F.col("n")).otherwise(0))
+    return (
+        counts.unionByName(zeros)
+        .withColumn("number", lenient_double(x))
+        .groupBy("column_name")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            rows(x.isNull()).alias("n_null"),
+            rows(x.isNotNull() & num.isNull()).alias("n_unreadable"),
+            rows(num % 1 != 0).alias("n_fractional"),
+            rows(lenient_int(x) == unknown_code).alias("n_code_99"),
+        )
     )

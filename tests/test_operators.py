@@ -11,6 +11,7 @@ from hhsurv.operators.concordance import concordance
 from hhsurv.session import stored
 from hhsurv.operators.cox import CoxModel
 from hhsurv.operators.estimates import weighted_rates
+from hhsurv.operators.profile import text_code_report
 from hhsurv.operators.quantiles import exact_medians, exact_quantiles
 from hhsurv.operators.regression import loess_curves, ols_moments, ols_summary
 from hhsurv.operators.relational import SALTS, attach_small, positions_within_groups, repeated_keys, spread_left_join, with_row_index
@@ -296,3 +297,14 @@ def test_a_value_that_changes_columns_makes_another_record(spark):
     assert not any("Exchange hashpartitioning" in line and "b#" in line for line in plan.splitlines())
     got = {r.k: (r.n_rows, r.n_distinct) for r in repeated_keys(df, ["k"], ["a", "b"]).collect()}
     assert got == {1: (2, 2), 2: (2, 1)}
+
+
+def test_text_codes_are_read_once_for_each_value(spark):
+    rows = [("99", None), (" 99 ", " "), ("+99.0", "NA"), ("7.5", "7.0"), (None, "1e3"), ("7.5", ""), ("7.5", "-.5")]
+    df = spark.createDataFrame(rows, "`a.b` string, c string")
+    report = text_code_report(df, ["a.b", "c"])
+    assert {tuple(r) for r in report.collect()} == {("a.b", 7, 1, 0, 3, 3), ("c", 7, 1, 4, 1, 0)}
+    assert {tuple(r) for r in text_code_report(df.limit(0), ["a.b", "c"]).collect()} == {("a.b", 0, 0, 0, 0, 0), ("c", 0, 0, 0, 0, 0)}
+    plan = text_code_report(stored(df), ["a.b", "c"])._jdf.queryExecution().executedPlan().toString()
+    before_grouping = plan[plan.index("partial_count(1)"):plan.index("FileScan")]
+    assert "RLIKE" in plan and "RLIKE" not in before_grouping
